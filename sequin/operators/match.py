@@ -118,7 +118,9 @@ def find_matches(
     """Apply ``pattern`` to ``df``; one row per match.
 
     ``df`` is a DataFrame or a :class:`SlicedInput`.  ``payload`` lists extra columns
-    carried in each event struct (the tie-break and time columns always are).
+    carried in each event struct (the tie-break and time columns always are).  A
+    streaming ``df`` is matched with per-key state instead (see
+    :func:`sequin.streaming.patterns.stream_matches` for its columns).
 
     Chains return the key columns, one struct column per stage, ``start_ts`` and
     ``end_ts``.  A repeated stage returns the key columns, ``first`` and ``last``
@@ -127,6 +129,13 @@ def find_matches(
     ``distinct_counts`` the number of distinct non-null values among the members.
     """
     pattern.validate()
+    if not isinstance(df, SlicedInput) and df.isStreaming:
+        from sequin.streaming.patterns import stream_matches
+
+        keys = [key] if isinstance(key, str) else list(key)
+        if len(keys) > 1:
+            raise ValueError("a streamed pattern takes at most one key column")
+        return stream_matches(df, pattern, keys[0] if keys else None, time_col, order_col)
     if isinstance(df, SlicedInput):
         _check_input(df, pattern)
         src, prefiltered = df, False

@@ -229,27 +229,33 @@ def success_lines(tags: DataFrame) -> DataFrame:
 # --- payments: processing-time matching ------------------------------------------------
 
 
-PAYMENT_COLUMNS = ["user_id", "amount", "transaction_type"]
+PAYMENT_COLUMNS = ["user_id", "amount", "transaction_type", "amount_is_nan"]
 
 
 def _audit_rows(pdf) -> list:
-    import math
-
+    """One audit row per new transaction; NaN amounts are flagged, as Arrow turns NaN into null."""
+    amounts = pdf["amount"].astype("float64").to_numpy()
     out = []
-    for r in pdf.itertuples(index=False):
-        amount = None if r.amount is None or (isinstance(r.amount, float) and math.isnan(r.amount)) else float(r.amount)
-        nan = r.amount is not None and isinstance(r.amount, float) and math.isnan(r.amount)
+    for eid, user, t_us, amount, ttype, is_nan in zip(
+        pdf["event_id"].tolist(),
+        pdf["user_id"].tolist(),
+        pdf[T_US].tolist(),
+        amounts.tolist(),
+        pdf["transaction_type"].tolist(),
+        pdf["amount_is_nan"].tolist(),
+    ):
+        nan = amount != amount
         out.append(
             {
                 "detector": "transaction_audit",
-                "key_value": r.user_id,
-                "first_event_id": int(r.event_id),
-                "last_event_id": int(r.event_id),
-                "start_us": int(r._t),
-                "end_us": int(r._t),
-                "total_amount": amount,
-                "transaction_type": r.transaction_type,
-                "amount_nan": bool(nan),
+                "key_value": user,
+                "first_event_id": int(eid),
+                "last_event_id": int(eid),
+                "start_us": int(t_us),
+                "end_us": int(t_us),
+                "total_amount": None if nan else amount,
+                "transaction_type": ttype,
+                "amount_nan": bool(is_nan),
             }
         )
     return out
@@ -268,6 +274,7 @@ def start_payment_matching(
     """Match transactions per account in arrival (``ts``) order; optionally append an
     audit row for every distinct transaction as it arrives."""
     stream = _read_stream(spark, events.TRANSACTION_SCHEMA, source, max_files)
+    stream = stream.withColumn("amount_is_nan", F.isnan("amount"))
     if not audit:
         stream = stream.where(F.col("user_id").isNotNull())
     keyed = _keyed_rows(stream.where(F.col("ts").isNotNull()), [("user_id", F.col("user_id"), F.lit(True))], PAYMENT_COLUMNS)

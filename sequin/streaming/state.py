@@ -106,6 +106,21 @@ def _encode(rows: dict, columns: list) -> str:
     return json.dumps(raw)
 
 
+def _frame(rows: list) -> pd.DataFrame:
+    """Output rows as a frame whose dtypes match ``OUTPUT_SCHEMA`` (nullable ints, bools)."""
+    df = pd.DataFrame(rows, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+    for f in OUTPUT_SCHEMA.fields:
+        if isinstance(f.dataType, T.LongType):
+            df[f.name] = df[f.name].astype("Int64")
+        elif isinstance(f.dataType, T.DoubleType):
+            df[f.name] = pd.to_numeric(df[f.name], errors="coerce").astype("float64")
+        elif isinstance(f.dataType, T.BooleanType):
+            df[f.name] = df[f.name].astype("boolean")
+        else:
+            df[f.name] = df[f.name].astype(object).where(df[f.name].notna(), None)
+    return df
+
+
 def _take(rows: dict, idx) -> dict:
     return {k: v[idx] for k, v in rows.items()}
 
@@ -239,6 +254,6 @@ def make_state_function(rules: list, columns: list, audit=None):
             state.remove()
         out.extend(audit_rows)
         if out:
-            yield pd.DataFrame(out, columns=names)
+            yield _frame(out)
 
     return fn
