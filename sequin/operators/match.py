@@ -72,7 +72,9 @@ def slice_input(
         cond = cond & F.col(k).isNotNull()
     usable = df.where(cond)
     if prefilter is not None:
-        usable = usable.where(F.coalesce(prefilter, F.lit(False)))
+        # a null predicate drops the row here just as false does; left unwrapped, the
+        # predicate can be pushed into the Parquet scan
+        usable = usable.where(prefilter)
     usable = usable.withColumn(T_US, micros(F.col(time_col)))
     if width is None:
         width = default_slice_width(horizon)
@@ -142,11 +144,11 @@ def find_matches(
     else:
         prefilter = None
         if pattern.is_repeat:
-            prefilter = pattern.stages[0].flag
+            prefilter = pattern.stages[0].condition
         elif all(s.contiguity == RELAXED for s in pattern.stages[1:]) and len(pattern.stages) > 1:
-            prefilter = F.lit(False)
-            for s in pattern.stages:
-                prefilter = prefilter | s.flag
+            prefilter = pattern.stages[0].condition
+            for s in pattern.stages[1:]:
+                prefilter = prefilter | s.condition
         src = slice_input(df, key, time_col, order_col, pattern.bound, slice_width, prefilter)
         prefiltered = prefilter is not None
     pl = _payload(payload, src.key)
@@ -312,7 +314,7 @@ def repeat_counts(
         _check_input(df, pattern)
         src, prefiltered = df, False
     else:
-        src = slice_input(df, key, time_col, order_col, pattern.bound, slice_width, pattern.stages[0].flag)
+        src = slice_input(df, key, time_col, order_col, pattern.bound, slice_width, pattern.stages[0].condition)
         prefiltered = True
     num, _ = _numbered(src, pattern, prefiltered)
     older = Window.partitionBy(*src.parts).orderBy(T_US).rangeBetween(Window.unboundedPreceding, -bound_us)
