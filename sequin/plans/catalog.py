@@ -122,30 +122,21 @@ def login_event_quarantine(spark, data_dir):
     return spark.read.parquet(out["quarantine"]).select("event_id", "reason", "user_id", "ts")
 
 
-def failures_then_success(bound=None):
-    """Two adjacent failed logins, then the account's next successful login."""
-    from datetime import timedelta
-
-    from sequin.operators.pattern import Pattern
-
-    return (
-        Pattern.begin("fail", login.failed())
-        .next("retry", login.failed())
-        .followed_by("success", login.succeeded())
-        .within(bound or timedelta(minutes=10))
-    )
+def failures_then_success(spark, data_dir):
+    return login.failures_then_success(_logins(spark, data_dir))
 
 
 def pattern_matches(spark, data_dir, pattern=None, table: str = LOGINS, key="user_id", payload=None):
     """Apply a caller's pattern to a stored table; one row per match.
 
-    Defaults to :func:`failures_then_success` over the login events.  Columns: the key,
+    Defaults to two adjacent failed logins followed by the next successful one, within
+    ten minutes, over the login events.  Columns: the key,
     ``first_event_id``, ``last_event_id``, ``start_ts``, ``end_ts`` and ``event_ids``
     (the matched events' ids in order).
     """
     from sequin.operators.match import find_matches
 
-    pattern = pattern or failures_then_success()
+    pattern = pattern or login.failures_then_success_pattern()
     df = spark.read.parquet(table_path(data_dir, table))
     keys = [key] if isinstance(key, str) else list(key)
     m = find_matches(df, pattern, key=keys, payload=payload, members=pattern.is_repeat)

@@ -28,6 +28,7 @@ SUSPICIOUS_BOUND = timedelta(minutes=2)
 BRUTE_FORCE_BOUND = timedelta(minutes=3)
 BRUTE_FORCE_MIN = 5
 SHARING_BOUND = timedelta(seconds=30)
+TAKEOVER_BOUND = timedelta(minutes=10)
 MIN_ACCOUNTS = 2
 
 MATCH_COLUMNS = ["first_event_id", "last_event_id", "start_ts", "end_ts"]
@@ -57,6 +58,10 @@ def account_sharing_pattern(bound: timedelta = SHARING_BOUND) -> Pattern:
     return Pattern.begin("first", succeeded()).followed_by("second", succeeded()).within(bound)
 
 
+def failures_then_success_pattern(bound: timedelta = TAKEOVER_BOUND) -> Pattern:
+    return Pattern.begin("fail", failed()).next("retry", failed()).followed_by("success", succeeded()).within(bound)
+
+
 def _ids(first: str, last: str) -> list:
     return [
         F.col(first)["event_id"].alias("first_event_id"),
@@ -165,6 +170,13 @@ def unkeyed_sequence(logins, bound: timedelta = CONSECUTIVE_BOUND, slice_width=N
     return m.select(*_ids("first", "third"), user_count.cast("long").alias("user_count"))
 
 
+def failures_then_success(logins, bound: timedelta = TAKEOVER_BOUND, slice_width=None) -> DataFrame:
+    """Per user, two adjacent ``FAIL`` rows and then the user's next ``SUCCESS``, all
+    within ``bound``: a guessed or stuffed password that finally worked."""
+    m = find_matches(logins, failures_then_success_pattern(bound), key="user_id", payload=["ip"], slice_width=slice_width)
+    return m.select("user_id", *_ids("fail", "success"), F.col("success")["ip"].alias("success_ip"))
+
+
 def successful_logins(logins: DataFrame) -> DataFrame:
     """Every distinct successful login with a time, and its audit line (null user allowed)."""
     ok = one_per_id(logins.where(succeeded() & F.col("ts").isNotNull()))
