@@ -27,7 +27,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sequin.operators.pattern import RELAXED, STRICT, Pattern
-from sequin.operators.slicing import HOME, SLICE, T_US, add_time_slices, default_slice_width, micros
+from sequin.operators.slicing import (
+    HOME,
+    SLICE,
+    T_US,
+    add_time_slices,
+    default_slice_width,
+    hot_condition,
+    hot_keys,
+    micros,
+)
 
 _EV = "_ev"
 
@@ -65,7 +74,11 @@ def slice_input(
     width: timedelta | None = None,
     prefilter: Column | None = None,
 ) -> SlicedInput:
-    """Keep usable rows (non-null key and time), add time slices for ``horizon``."""
+    """Keep usable rows (non-null key and time), add time slices for ``horizon``.
+
+    Without ``width``, hot keys are found first and only they are sliced (two bounds
+    wide); with ``width``, every key is sliced at that width.
+    """
     key = tuple([key] if isinstance(key, str) else key)
     cond = F.col(time_col).isNotNull()
     for k in key:
@@ -76,9 +89,12 @@ def slice_input(
         # predicate can be pushed into the Parquet scan
         usable = usable.where(prefilter)
     usable = usable.withColumn(T_US, micros(F.col(time_col)))
+    only = None
     if width is None:
         width = default_slice_width(horizon)
-    sliced = add_time_slices(usable, T_US, _us(horizon), _us(width))
+        if key and horizon is not None:
+            only = hot_condition(list(key), hot_keys(usable, list(key)))
+    sliced = add_time_slices(usable, T_US, _us(horizon), _us(width), only)
     return SlicedInput(sliced, key, time_col, order_col, horizon, width)
 
 
@@ -329,3 +345,53 @@ def repeat_counts(
         F.sum("_c").cast("long").alias("match_count"),
         F.max("_len").cast("long").alias("longest_run"),
     )
+
+
+def repeat_start_counts(
+    df,
+    pattern: Pattern,
+    key=(),
+    time_col: str = "ts",
+    order_col: str = "event_id",
+    slice_width: timedelta | None = None,
+    min_distinct: tuple | None = None,
+) -> DataFrame:
+    """Per first row of a repeated stage: how many matches start there, without listing.
+
+    Returns the key columns, ``start_ts`` and ``match_count`` (rows with at least one
+    match).  From first row ``i`` (numbered ``rn``), the last row a match can reach is
+    the one before the first row at least one bound later -- a growing range frame over
+    the descending order -- so ``e - rn - n + 2`` matches start at ``i``.
+
+    ``min_distinct=(column, 2)`` keeps only runs holding two or more distinct values of
+    ``column``: the earliest such last row is the first row after ``i``'s run of equal
+    values, found from run boundaries, so the count stays linear.
+    """
+    pattern.validate()
+    if not pattern.is_repeat or pattern.bound is None:
+        raise ValueError("repeat_start_counts needs a repeated stage with a bound")
+    n, bound_us = pattern.min_repeats, pattern.bound_us
+    if isinstance(df, SlicedInput):
+        _check_input(df, pattern)
+        src, prefiltered = df, False
+    else:
+        src = slice_input(df, key, time_col, order_col, pattern.bound, slice_width, pattern.stages[0].condition)
+        prefiltered = True
+    num, w = _numbered(src, pattern, prefiltered)
+    beyond = Window.partitionBy(*src.parts).orderBy(F.col(T_US).desc()).rangeBetween(Window.unboundedPreceding, -bound_us)
+    whole = Window.partitionBy(*src.parts)
+    num = num.withColumn("_beyond", F.min("_rn").over(beyond)).withColumn("_size", F.max("_rn").over(whole))
+    reach = F.coalesce(F.col("_beyond") - 1, F.col("_size"))
+    first_end = F.col("_rn") + F.lit(n - 1)
+    if min_distinct is not None:
+        col, at_least = min_distinct
+        if at_least != 2:
+            raise ValueError("only two or more distinct values are supported")
+        changed = F.coalesce(F.lag(F.col(col)).over(w) != F.col(col), F.lit(True)).cast("long")
+        num = num.withColumn("_run", F.sum(changed).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        run_end = F.max("_rn").over(Window.partitionBy(*src.parts, "_run"))
+        num = num.withColumn("_run_end", run_end)
+        first_end = F.greatest(first_end, F.col("_run_end") + 1)
+    count = F.greatest(reach - first_end + 1, F.lit(0))
+    out = num.where(F.col(HOME)).select(*src.key, F.col(src.time_col).alias("start_ts"), count.cast("long").alias("match_count"))
+    return out.where(F.col("match_count") > 0)

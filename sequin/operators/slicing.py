@@ -9,8 +9,12 @@ previous slice gives each slice every row a match starting inside it can use.  A
 match is then kept only in the slice where its first row lives (``_home`` is true),
 so each match is found exactly once.
 
-Copied rows are a fraction ``W / width`` of the input; the default width is eight
-bounds and at least an hour, which costs at most 12.5% extra shuffle volume.
+Copied rows are a fraction ``W / width`` of a sliced key's rows.  Only keys that
+need it are sliced: a first, cheap aggregation finds the hot keys (more than a small
+share of the usable rows; at most :data:`MAX_HOT_KEYS`, so the list sent to the
+executors has a fixed bound).  Hot keys get slices of two bounds -- each task then
+holds three bounds of that key's rows -- and every other key stays whole, with no
+copies.  An unkeyed input is one hot key.  An explicit width slices every key alike.
 """
 
 from __future__ import annotations
@@ -25,11 +29,43 @@ HOME = "_home"
 T_US = "_t"
 
 
+HOT_SHARE = 0.001
+MAX_HOT_KEYS = 1000
+
+
 def default_slice_width(bound: timedelta | None) -> timedelta | None:
-    """Eight bounds, at least one hour; ``None`` when the pattern has no bound."""
+    """Two bounds; ``None`` when the pattern has no bound."""
     if bound is None:
         return None
-    return max(bound * 8, timedelta(hours=1))
+    return bound * 2
+
+
+def hot_keys(df: DataFrame, key: list, share: float = HOT_SHARE, limit: int = MAX_HOT_KEYS) -> list:
+    """Key values holding more than ``share`` of the rows of ``df``, at most ``limit``.
+
+    Two small jobs over the key columns: the total, and the top ``limit`` counts (a
+    bounded top-k merged on the driver).  Keys beyond the limit are simply not sliced.
+    """
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    if total == 0:
+        return []
+    top = counts.where(F.col("_n") > F.lit(share * total)).orderBy(F.desc("_n")).limit(limit).collect()
+    return [tuple(r[k] for k in key) for r in top]
+
+
+def key_text(key: list) -> Column:
+    """One text per key value, to test membership in the hot list."""
+    if len(key) == 1:
+        return F.col(key[0]).cast("string")
+    return F.concat_ws("\u0001", *[F.col(k).cast("string") for k in key])
+
+
+def hot_condition(key: list, values: list) -> Column:
+    if not values:
+        return F.lit(False)
+    texts = [str(v[0]) if len(v) == 1 else "\u0001".join(str(x) for x in v) for v in values]
+    return key_text(key).isin(texts)
 
 
 def micros(col: Column) -> Column:
@@ -42,10 +78,12 @@ def add_time_slices(
     t_col: str,
     horizon_us: int | None,
     width_us: int | None,
+    sliced: Column | None = None,
 ) -> DataFrame:
     """Add ``_slice`` and ``_home``; rows near a slice start are also copied backwards.
 
-    ``t_col`` holds microseconds.  With no horizon every row stays in slice 0.
+    ``t_col`` holds microseconds.  With no horizon every row stays in slice 0.  When
+    ``sliced`` is given, only rows where it holds are sliced; the others stay in slice 0.
     """
     if horizon_us is None or width_us is None:
         return df.withColumn(SLICE, F.lit(0).cast("long")).withColumn(HOME, F.lit(True))
@@ -57,5 +95,8 @@ def add_time_slices(
     home = F.struct(own.alias(SLICE), F.lit(True).alias(HOME))
     copy = F.struct((own - 1).alias(SLICE), F.lit(False).alias(HOME))
     slices = F.when(offset < F.lit(horizon_us), F.array(home, copy)).otherwise(F.array(home))
+    if sliced is not None:
+        whole = F.struct(F.lit(0).cast("long").alias(SLICE), F.lit(True).alias(HOME))
+        slices = F.when(sliced, slices).otherwise(F.array(whole))
     cols = [c for c in df.columns if c not in (SLICE, HOME)]
     return df.select(*cols, F.inline(slices))

@@ -160,3 +160,32 @@ def test_repeat_and_counts(spark, events):
         c, longest = per_user.get(eid_user[a], (0, 0))
         per_user[eid_user[a]] = (c + 1, max(longest, n))
     assert counts == per_user
+
+
+@SETTINGS
+@given(st.lists(EVENT, max_size=40))
+def test_start_counts(spark, events):
+    from sequin.operators.match import repeat_start_counts
+
+    rows = _rows(events)
+    p = Pattern.begin("f", FAIL()).times_or_more(3).within(timedelta(seconds=W))
+    df = logins_df(spark, rows)
+    want = {}
+    for a, _, _ in naive_runs(rows, is_fail, 3):
+        want[a] = want.get(a, 0) + 1
+    got = repeat_start_counts(df, p, key="user_id", slice_width=SLICE)
+    assert sum(r.match_count for r in got.collect()) == sum(want.values())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.integers(0, 30)), max_size=40))
+def test_start_counts_with_two_accounts(spark, events):
+    from sequin.operators.match import find_matches, repeat_start_counts
+
+    rows = [(i + 1, u, "FAIL", sec / 2, "192.0.2.9") for i, (u, sec) in enumerate(events)]
+    df = logins_df(spark, rows)
+    p = Pattern.begin("f", FAIL()).times_or_more(3).within(timedelta(seconds=W))
+    listed = find_matches(df, p, key="ip", payload=["user_id"], slice_width=SLICE, distinct_counts={"user_count": "user_id"})
+    want = listed.where("user_count >= 2").count()
+    got = repeat_start_counts(df, p, key="ip", slice_width=SLICE, min_distinct=("user_id", 2))
+    assert sum(r.match_count for r in got.collect()) == want

@@ -70,3 +70,19 @@ def test_filters_reach_the_scan(logins):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(ts)" in plan or "IsNotNull(user_id)" in plan
     assert "EqualTo(status,FAIL)" in plan
     assert "ingest_ts" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_hot_keys_are_sliced_and_cold_keys_stay_whole(logins):
+    from pyspark.sql import functions as F
+
+    from sequin.operators.match import slice_input
+
+    s = slice_input(logins, "user_id", horizon=timedelta(minutes=5))
+    per_key = s.df.groupBy("user_id").agg(
+        F.countDistinct("_slice").alias("slices"), F.sum((~F.col("_home")).cast("int")).alias("copies")
+    )
+    rows = {r.user_id: (r.slices, r.copies) for r in per_key.collect()}
+    assert rows["svc-ops-root"][0] > 10
+    whole = [k for k, (n, _) in rows.items() if n == 1]
+    assert whole and all(rows[k][1] == 0 for k in whole)
+    assert s.df.where("_home").count() == logins.where("user_id is not null and ts is not null").count()
