@@ -28,7 +28,7 @@ SLICE = "_slice"
 HOME = "_home"
 T_US = "_t"
 
-
+# A key is hot above this share of the usable rows; at most this many keys are sliced.
 HOT_SHARE = 0.001
 MAX_HOT_KEYS = 1000
 
