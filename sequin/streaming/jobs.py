@@ -31,7 +31,9 @@ from sequin.streaming import lateness
 from sequin.streaming.state import ALL, KEY, KIND, OUTPUT_SCHEMA, STATE_SCHEMA, T_US, make_state_function
 
 BATCH = "batch_id"
-DEDUP_HORIZON = "1 hour"
+# Copies of a row share its arrival time and the stream arrives in that order, so a
+# short horizon of arrival time bounds the deduplication state.
+DEDUP_HORIZON = "1 minute"
 PROCESSING_DELAY = "1 second"
 
 TAGGED_SCHEMA = T.StructType(
@@ -118,13 +120,29 @@ def start_login_tagging(
             F.max(F.when(lateness.usable_login(), F.unix_micros("ts"))).alias("max_us"),
             F.max(F.when(lateness.timed_login(), F.unix_micros("ts"))).alias("all_max_us"),
         )
-        _write_batch(seen, progress, batch_id)
+        # carry the running maximum: this batch's row holds the maximum up to and including it
+        seen = seen.select(
+            F.greatest(F.col("max_us"), F.lit(prior[0]).cast("long")).alias("max_us"),
+            F.greatest(F.col("all_max_us"), F.lit(prior[1]).cast("long")).alias("all_max_us"),
+        )
+        _write_batch(seen, progress, batch_id, one_file=True)
 
     writer = first.writeStream.foreachBatch(tag).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def _prior_max(spark: SparkSession, progress: str, batch_id: int) -> tuple:
+    """The largest event times before ``batch_id``: read from the previous batch's row
+    alone, which carries the running maximum; the whole table only if that row is missing."""
+    if batch_id == 0:
+        return (None, None)
+    try:
+        p = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{progress}/{BATCH}={batch_id - 1}")
+        row = p.agg(F.max("max_us"), F.max("all_max_us")).first()
+        if row is not None and (row[0] is not None or row[1] is not None):
+            return (row[0], row[1])
+    except Exception:
+        pass
     try:
         p = spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
     except Exception:
