@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +44,19 @@ def default_slice_width(bound: timedelta | None) -> timedelta | None:
 def hot_keys(df: DataFrame, key: list, share: float = HOT_SHARE, limit: int = MAX_HOT_KEYS) -> list:
     """Key values holding more than ``share`` of the rows of ``df``, at most ``limit``.
 
-    Two small jobs over the key columns: the total, and the top ``limit`` counts (a
-    bounded top-k merged on the driver).  Keys beyond the limit are simply not sliced.
+    The per-key counts are computed once (a map-side combined aggregation of the key
+    columns) and kept while the total and then the top ``limit`` counts (a bounded
+    top-k merged on the driver) are read from them.  Keys beyond the limit are simply
+    not sliced.
     """
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
-    if total == 0:
-        return []
-    top = counts.where(F.col("_n") > F.lit(share * total)).orderBy(F.desc("_n")).limit(limit).collect()
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        if total == 0:
+            return []
+        top = counts.where(F.col("_n") > F.lit(share * total)).orderBy(F.desc("_n")).limit(limit).collect()
+    finally:
+        counts.unpersist()
     return [tuple(r[k] for k in key) for r in top]
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sequin.streaming import rules
 from sequin.streaming.state import make_state_function
@@ -102,3 +104,60 @@ def test_matches_are_emitted_once():
     b = call(fn, state, None, watermark_s=4)
     got = sorted(zip(a.first_event_id, a.last_event_id)) + sorted(zip(b.first_event_id, b.last_event_id))
     assert got == [(1, 3), (2, 4)]
+
+DELAY_MS = 5000
+
+
+def _on_time(arrivals):
+    """Rows not late by the arrival-order rule: ts above (largest earlier ts - delay)."""
+    out, top = [], None
+    for row in arrivals:
+        if top is None or row[2] * 1000 > top - DELAY_MS:
+            out.append(row)
+        top = row[2] * 1000 if top is None else max(top, row[2] * 1000)
+    return out
+
+
+def _naive_strict3(rows, bound_s=300):
+    seq = sorted((t, eid, status) for eid, status, t in rows)
+    got = []
+    for i in range(len(seq) - 2):
+        a, b, c = seq[i], seq[i + 1], seq[i + 2]
+        if a[2] == b[2] == c[2] == "FAIL" and c[0] - a[0] < bound_s:
+            got.append((a[1], c[1]))
+    return sorted(got)
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["FAIL", "FAIL", "SUCCESS"]), st.integers(0, 400)), max_size=30),
+    st.lists(st.integers(1, 5), min_size=1, max_size=30),
+    st.randoms(use_true_random=False),
+)
+def test_any_batch_split_gives_the_batch_result(rows, cuts, rnd):
+    # arrival order: time order with some rows swapped, so a few arrive late
+    arrivals = sorted(((i + 1, s, t) for i, (s, t) in enumerate(rows)), key=lambda r: (r[2], r[0]))
+    for _ in range(len(arrivals) // 3):
+        i, j = rnd.randrange(len(arrivals) or 1), rnd.randrange(len(arrivals) or 1)
+        if arrivals:
+            arrivals[i], arrivals[j] = arrivals[j], arrivals[i]
+    on_time = _on_time(arrivals)
+    fn = make_state_function(rules.rules_named(rules.LOGIN_RULES, ["consecutive_failures"]), ["user_id", "status", "ip"])
+    state, emitted, top, pos, k = FakeState(), [], None, 0, 0
+    while pos < len(on_time):
+        size = cuts[k % len(cuts)]
+        part = on_time[pos : pos + size]
+        pos, k = pos + size, k + 1
+        wm = 0 if top is None else max(0, top - DELAY_MS) / 1000
+        out = call(fn, state, [(eid, s, t) for eid, s, t in part], watermark_s=wm)
+        emitted += list(zip(out.get("first_event_id", []), out.get("last_event_id", [])))
+        for _, _, t in part:
+            top = t * 1000 if top is None else max(top, t * 1000)
+        if state.exists and state.timeout is not None and state.timeout < wm * 1000:
+            out = call(fn, state, None, watermark_s=wm)
+            emitted += list(zip(out.get("first_event_id", []), out.get("last_event_id", [])))
+    if state.exists:
+        out = call(fn, state, None, watermark_s=10**6)
+        emitted += list(zip(out.get("first_event_id", []), out.get("last_event_id", [])))
+    assert sorted((int(a), int(b)) for a, b in emitted) == _naive_strict3(on_time)
+    assert not state.exists

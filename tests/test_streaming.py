@@ -164,3 +164,28 @@ def test_payment_stream_equals_batch_with_odd_rows(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == pairs(payments.quick_transactions(tx))
     audit = out.where(F.col("detector") == "transaction_audit").where(F.col("first_event_id") != 99)
     assert sorted(r.first_event_id for r in audit.collect()) == list(range(1, 10))
+
+
+def test_any_pattern_on_a_stream_equals_batch(spark, tmp_path, sf001):
+    """A caller's pattern on a stream (predicates become flag columns) equals batch."""
+    from sequin.operators.match import find_matches
+
+    logins = events.read_login_events(spark, f"{sf001}/login_events.parquet")
+    ordered = logins.where("user_id is not null and ts is not null").dropDuplicates(["event_id"])
+    src, run = _folder(tmp_path, "src"), _folder(tmp_path, "run")
+    n = _stage_table(spark, ordered, F.col("ts"), src, 3)
+    end = spark.createDataFrame([(10**9, "~end~", "END", None, None, None)], events.LOGIN_SCHEMA).select(
+        "event_id", "user_id", "status", F.lit("2100-01-01").cast("timestamp").alias("ts"), "ip", "ingest_ts"
+    )
+    write_files(spark, src, [end], start=n)
+    for pattern in (login.failures_then_success_pattern(), login.brute_force_pattern()):
+        stream = spark.readStream.schema(events.LOGIN_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+        out = find_matches(stream, pattern, key="user_id")
+        folder = f"{run}/{uuid.uuid4().hex[:6]}"
+        q = out.writeStream.format("parquet").option("checkpointLocation", f"{folder}-ck").option("path", folder).trigger(availableNow=True).start()
+        jobs.run_until_done(q, 600)
+        got = sorted(tuple(r) for r in spark.read.parquet(folder).select("first_event_id", "last_event_id").collect())
+        batch = find_matches(logins, pattern, key="user_id")
+        first, last = ("first", "last") if pattern.is_repeat else (pattern.names[0], pattern.names[-1])
+        want = sorted((r[first]["event_id"], r[last]["event_id"]) for r in batch.collect())
+        assert got == want
