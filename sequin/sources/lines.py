@@ -61,6 +61,19 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def read_text_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """New newline-delimited text files in ``path`` as a stream of ``value`` rows,
+    stamped with their arrival (processing) time as ``arrival_ts``.
+
+    ``current_timestamp()`` is fixed within a micro-batch, so rows of one batch share
+    their arrival time.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.text(path).withColumn("arrival_ts", F.current_timestamp())
+
+
 def parsed_columns(value: Column) -> tuple:
     """``(key, value)`` columns of a line; ``value`` is null when the line is rejected."""
     fields = F.split(value, ",", -1)

@@ -60,3 +60,17 @@ def test_text_reader_keeps_carriage_returns(spark, tmp_path):
         f.write(b"a,1\r\nb,2\n\nc,3\n")
     got = [r.value for r in lines.read_text_files(spark, path).collect()]
     assert got == ["a,1\r", "b,2", "", "c,3"]
+
+
+def test_text_stream_parses_as_it_arrives(spark, tmp_path):
+    src = os.path.join(tmp_path, "channel")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "wb") as f:
+        f.write(b"a,2\r\nb,x\n,4\n")
+    stream = lines.read_text_stream(spark, src)
+    parsed = stream.select(*[c.alias(n) for c, n in zip(lines.parsed_columns(stream["value"]), ["key", "value"])], "arrival_ts")
+    out = os.path.join(tmp_path, "out")
+    q = parsed.writeStream.format("parquet").option("path", out).option("checkpointLocation", out + "-ck").trigger(availableNow=True).start()
+    q.awaitTermination(120)
+    got = sorted((r.key, r.value) for r in spark.read.parquet(out).collect() if r.value is not None)
+    assert got == [("", 4)]
