@@ -47,7 +47,6 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("ip", T.StringType()),
         T.StructField("first_ip", T.StringType()),
         T.StructField("last_ip", T.StringType()),
-        T.StructField("first_user_id", T.StringType()),
         T.StructField("transaction_type", T.StringType()),
         T.StructField("amount_nan", T.BooleanType()),
     ]
@@ -61,7 +60,10 @@ class StreamRule:
 
     ``stages`` is a tuple of ``(contiguity, predicate)`` where a predicate maps the
     key's columns (a dict of numpy arrays) to a boolean array.  A rule with
-    ``repeat`` set has a single stage matched ``repeat`` or more times.
+    ``repeat`` set has a single stage matched ``repeat`` or more times; ``distinct``
+    and ``min_distinct`` keep only runs with that many distinct values of a column.
+    ``sum_col`` adds the members' values up as ``total_amount``; ``extra`` fills more
+    output columns from ``(rows, first, last, members)``; ``accept`` drops output rows.
     """
 
     name: str
@@ -72,7 +74,6 @@ class StreamRule:
     distinct: str | None = None
     min_distinct: int = 0
     sum_col: str | None = None
-    row_filter: object = None
     extra: tuple = field(default_factory=tuple)
     accept: object = None
 
@@ -127,10 +128,6 @@ def _take(rows: dict, idx) -> dict:
 
 def _match_rule(rule: StreamRule, key_value, rel: dict, newly: np.ndarray) -> list:
     """Output rows of ``rule`` over released rows ``rel`` ending on a newly released row."""
-    if rule.row_filter is not None:
-        keep = np.flatnonzero(rule.row_filter(rel))
-        rel = _take(rel, keep)
-        newly = newly[keep]
     ts = rel[T_US]
     out = []
     if rule.repeat is not None:
@@ -175,7 +172,6 @@ def _row(rule, key_value, rel, a, b, event_count=None, user_count=None, members=
         "ip": None,
         "first_ip": None,
         "last_ip": None,
-        "first_user_id": None,
         "transaction_type": None,
         "amount_nan": None,
     }
