@@ -10,7 +10,8 @@ The login pipeline runs in two stages:
 
 * :func:`start_login_tagging` marks each row late or on time in arrival order
   (see :mod:`sequin.streaming.lateness`), carrying the largest event time seen so far
-  from batch to batch in a small progress table, and writes every row with its mark;
+  from batch to batch in a small progress table, and publishes every row with its
+  mark one whole batch at a time (a folder rename, atomic on HDFS and local disks);
 * :func:`start_login_matching` reads those marks as a stream and matches the on-time
   rows per key with :mod:`sequin.streaming.state`.
 """
@@ -66,19 +67,33 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None, one_file: bool = False) -> None:
-    """Replace this batch's partition of the table at ``path``.
-
-    ``one_file`` writes the batch as a single file, which appears atomically; a stream
-    reading the table then always sees whole batches, in batch order.
-    """
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Replace this batch's partition of the table at ``path``."""
     df = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    if one_file:
-        df = df.coalesce(1)
     cols = [BATCH] if partition_by is None else [BATCH, partition_by]
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
+def _publish_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
+    """Make this batch's rows appear at ``path/batch_id=<n>`` all at once.
+
+    The rows are written in parallel into a folder whose name starts with ``_`` (which
+    Spark's file listing skips) and that folder is then renamed, so a stream reading
+    ``path`` sees whole batches only, in batch order.  A retried batch whose folder is
+    already published is left as it is: its rows are the same.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}={batch_id}")
+    fs = target.getFileSystem(conf)
+    if fs.exists(target):
+        return
+    pending = f"{path}/_pending-{batch_id}"
+    df.write.mode("overwrite").parquet(pending)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(pending), target):
+        raise RuntimeError(f"could not publish batch {batch_id} at {path}")
+
+
 def run_until_done(query: StreamingQuery, timeout_s: float = 1800) -> None:
     """Wait for an ``availableNow`` query to drain its input; raise its error if any."""
     finished = query.awaitTermination(timeout_s)
@@ -115,7 +130,7 @@ def start_login_tagging(
         prior = _prior_max(spark, progress, batch_id)
         t = lateness.arrival_watermarks(batch, lateness.usable_login(), delay, prior_max_us=prior[0])
         t = lateness.arrival_watermarks(t, lateness.timed_login(), delay, prior_max_us=prior[1], prefix="all_")
-        _write_batch(t.select(*[f.name for f in TAGGED_SCHEMA.fields if f.name != BATCH]), tagged, batch_id, one_file=True)
+        _publish_batch(spark, t.select(*[f.name for f in TAGGED_SCHEMA.fields if f.name != BATCH]), tagged, batch_id)
         seen = batch.agg(
             F.max(F.when(lateness.usable_login(), F.unix_micros("ts"))).alias("max_us"),
             F.max(F.when(lateness.timed_login(), F.unix_micros("ts"))).alias("all_max_us"),
@@ -125,7 +140,7 @@ def start_login_tagging(
             F.greatest(F.col("max_us"), F.lit(prior[0]).cast("long")).alias("max_us"),
             F.greatest(F.col("all_max_us"), F.lit(prior[1]).cast("long")).alias("all_max_us"),
         )
-        _write_batch(seen, progress, batch_id, one_file=True)
+        _publish_batch(spark, seen, progress, batch_id)
 
     writer = first.writeStream.foreachBatch(tag).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -192,7 +207,6 @@ def start_login_matching(
     checkpoint: str,
     rules: list,
     delay: timedelta = lateness.LOGIN_DELAY,
-    max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Match on-time login rows per key with ``rules``; append match rows to ``out``.
@@ -200,8 +214,10 @@ def start_login_matching(
     Keyed rules read rows with a known account and time that are not late; an unkeyed
     rule reads every row with a time that is not late by the all-rows watermark.  The
     two kinds need different watermarks, so keyed and unkeyed rules go to separate jobs.
+    Each trigger reads every tag batch published so far: a tag batch must never be
+    split between micro-batches, or rows could arrive behind the watermark.
     """
-    stream = _read_stream(spark, TAGGED_SCHEMA, tagged, max_files)
+    stream = _read_stream(spark, TAGGED_SCHEMA, tagged, None)
     kinds = {r.kind for r in rules}
     if ALL in kinds and len(kinds) > 1:
         raise ValueError("run unkeyed rules in a job of their own")

@@ -58,7 +58,7 @@ def run_login(spark, tmp_path, batches, names=("consecutive_failures",)):
     q = jobs.start_login_tagging(spark, src, f"{run}/tagged", f"{run}/progress", f"{run}/ck1", max_files=1)
     jobs.run_until_done(q, 300)
     chosen = rules.rules_named(rules.LOGIN_RULES, names)
-    q = jobs.start_login_matching(spark, f"{run}/tagged", f"{run}/out", f"{run}/ck2", chosen, max_files=1)
+    q = jobs.start_login_matching(spark, f"{run}/tagged", f"{run}/out", f"{run}/ck2", chosen)
     jobs.run_until_done(q, 300)
     return spark.read.parquet(f"{run}/out"), run
 
@@ -115,7 +115,7 @@ def test_restart_resumes_and_equals_batch(spark, tmp_path, sf001):
     def run_once():
         q = jobs.start_login_tagging(spark, src, f"{run}/tagged", f"{run}/progress", f"{run}/ck1", max_files=1)
         jobs.run_until_done(q, 600)
-        q = jobs.start_login_matching(spark, f"{run}/tagged", f"{run}/out", f"{run}/ck2", chosen, max_files=1)
+        q = jobs.start_login_matching(spark, f"{run}/tagged", f"{run}/out", f"{run}/ck2", chosen)
         jobs.run_until_done(q, 600)
 
     run_once()
