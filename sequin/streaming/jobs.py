@@ -241,7 +241,12 @@ def start_login_matching(
             render.login_alert_line(F.col("key_value"), F.col("start_ts"), F.col("end_ts")),
         ),
     )
-    writer = matches.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
+    writer = (
+        matches.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", out)
+        .partitionBy("detector")
+    )
     return _trigger(writer, available_now).start()
 
 
@@ -314,11 +319,42 @@ def start_payment_matching(
     keyed = _keyed_rows(stream.where(F.col("ts").isNotNull()), [("user_id", F.col("user_id"), F.lit(True))], PAYMENT_COLUMNS)
     matches = _match(keyed, rules, PAYMENT_COLUMNS, PROCESSING_DELAY, _audit_rows if audit else None)
     amount = F.when(F.col("amount_nan"), F.lit(float("nan"))).otherwise(F.col("total_amount"))
-    matches = matches.withColumn("total_amount", amount)
-    writer = matches.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
+    matches = payment_labels(matches.withColumn("total_amount", amount))
+    writer = (
+        matches.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", out)
+        .partitionBy("label")
+    )
     return _trigger(writer, available_now).start()
 
 
+PAYMENT_LABELS = {
+    "large_transactions": "ALERT",
+    "quick_transactions": "QUICK_PATTERN",
+    "high_frequency": "HIGH_FREQUENCY",
+    "transaction_audit": "TRANSACTION",
+}
+
+
+def payment_labels(matches: DataFrame) -> DataFrame:
+    """Add the payment monitor's ``label`` and printed ``line`` to stream match rows."""
+    from sequin.plans import payments
+
+    d = F.col("detector")
+    label = F.lit(None).cast("string")
+    for name, value in PAYMENT_LABELS.items():
+        label = F.when(d == name, F.lit(value)).otherwise(label)
+    user, end = F.col("key_value"), F.col("end_ts")
+    line = (
+        F.when(d == "large_transactions", render.transaction_alert_line(end, user, F.col("total_amount"), F.lit(payments.LARGE_COUNT)))
+        .when(d == "quick_transactions", render.quick_pattern_line(end, payments.QUICK_BOUND))
+        .when(d == "high_frequency", render.high_frequency_line(end, payments.FREQUENT_BOUND, F.col("event_count")))
+        .when(d == "transaction_audit", render.transaction_audit_line(end, user, F.col("total_amount"), F.col("transaction_type")))
+    )
+    return matches.withColumn("label", label).withColumn("line", line)
+
+
 # --- stateless streams with side outputs ---------------------------------------------
 
 
