@@ -250,6 +250,25 @@ def start_login_matching(
     return _trigger(writer, available_now).start()
 
 
+_MATCH_FIELDS = [f for f in OUTPUT_SCHEMA.fields if f.name not in ("start_us", "end_us")] + [
+    T.StructField("start_ts", T.TimestampType()),
+    T.StructField("end_ts", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+]
+LOGIN_MATCH_SCHEMA = T.StructType(_MATCH_FIELDS)
+PAYMENT_MATCH_SCHEMA = T.StructType(_MATCH_FIELDS + [T.StructField("label", T.StringType())])
+
+
+def read_login_matches(spark: SparkSession, out: str) -> DataFrame:
+    """The match table of :func:`start_login_matching` (empty when nothing matched)."""
+    return spark.read.schema(LOGIN_MATCH_SCHEMA).parquet(out)
+
+
+def read_payment_matches(spark: SparkSession, out: str) -> DataFrame:
+    """The match and audit table of :func:`start_payment_matching`."""
+    return spark.read.schema(PAYMENT_MATCH_SCHEMA).parquet(out)
+
+
 def read_login_tags(spark: SparkSession, tagged: str) -> DataFrame:
     return spark.read.schema(TAGGED_SCHEMA).parquet(tagged)
 

@@ -60,7 +60,7 @@ def run_login(spark, tmp_path, batches, names=("consecutive_failures",)):
     chosen = rules.rules_named(rules.LOGIN_RULES, names)
     q = jobs.start_login_matching(spark, f"{run}/tagged", f"{run}/out", f"{run}/ck2", chosen)
     jobs.run_until_done(q, 300)
-    return spark.read.parquet(f"{run}/out"), run
+    return jobs.read_login_matches(spark, f"{run}/out"), run
 
 
 def spans(df):
@@ -125,7 +125,7 @@ def test_restart_resumes_and_equals_batch(spark, tmp_path, sf001):
     )
     write_files(spark, src, [end], start=n + m)
     run_once()
-    out = spark.read.parquet(f"{run}/out")
+    out = jobs.read_login_matches(spark, f"{run}/out")
     on_time = lateness.on_time_logins(logins)
     for name, detector in [
         ("consecutive_failures", login.consecutive_failures),
@@ -156,7 +156,7 @@ def test_payment_stream_equals_batch_with_odd_rows(spark, tmp_path):
     write_files(spark, src, frames)
     q = jobs.start_payment_matching(spark, src, f"{run}/out", f"{run}/ck", rules.PAYMENT_RULES, audit=True, max_files=1)
     jobs.run_until_done(q, 300)
-    out = spark.read.parquet(f"{run}/out")
+    out = jobs.read_payment_matches(spark, f"{run}/out")
     tx = transactions_df(spark, rows)
     got = out.where(F.col("detector") == "large_transactions").select("first_event_id", "last_event_id")
     assert sorted(map(tuple, got.collect())) == pairs(payments.large_transactions(tx))
