@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +95,19 @@ def _publish_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int)
         raise RuntimeError(f"could not publish batch {batch_id} at {path}")
 
 
+def _persisted(handle):
+    """Keep a micro-batch cached while ``handle`` writes several outputs from it."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def run_until_done(query: StreamingQuery, timeout_s: float = 1800) -> None:
     """Wait for an ``availableNow`` query to drain its input; raise its error if any."""
     finished = query.awaitTermination(timeout_s)
@@ -127,9 +141,21 @@ def start_login_tagging(
     first = stream.withWatermark("ingest_ts", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["event_id"])
 
     def tag(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _tag(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _tag(batch: DataFrame, batch_id: int) -> None:
         prior = _prior_max(spark, progress, batch_id)
-        t = lateness.arrival_watermarks(batch, lateness.usable_login(), delay, prior_max_us=prior[0])
-        t = lateness.arrival_watermarks(t, lateness.timed_login(), delay, prior_max_us=prior[1], prefix="all_")
+        t = lateness.arrival_watermarks(
+            batch,
+            [lateness.usable_login(), lateness.timed_login()],
+            delay,
+            prior_max_us=[prior[0], prior[1]],
+            prefix=["", "all_"],
+        )
         _publish_batch(spark, t.select(*[f.name for f in TAGGED_SCHEMA.fields if f.name != BATCH]), tagged, batch_id)
         seen = batch.agg(
             F.max(F.when(lateness.usable_login(), F.unix_micros("ts"))).alias("max_us"),
@@ -390,6 +416,7 @@ def start_line_channel(
     rejected lines to ``quarantine``; a bad line never stops the stream."""
     stream = _read_stream(spark, lines.LINE_SCHEMA, source, max_files)
 
+    @_persisted
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = lines.parse_key_values(batch)
         echo = parsed.select(
@@ -426,6 +453,7 @@ def start_event_ingest(
     stream = _read_stream(spark, schema, source, max_files)
     first = stream.withWatermark(arrival, DEDUP_HORIZON).dropDuplicatesWithinWatermark(["event_id"])
 
+    @_persisted
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out, batch_id)
         _write_batch(check(batch), quarantine, batch_id)
@@ -447,6 +475,7 @@ def start_tracking_ingest(
     stream = _read_stream(spark, tracking.TRACKING_LOG_SCHEMA, source, max_files)
     first = stream.withWatermark("received_ts", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["record_id"])
 
+    @_persisted
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(tracking.conform(batch), out, batch_id)
         _write_batch(tracking.rejects(batch), rejects, batch_id)
