@@ -87,6 +87,13 @@ LOGIN_RULES = [
         extra=(("first_ip", _at("ip", "first")), ("last_ip", _at("ip", "last"))),
         accept=_differ,
     ),
+    StreamRule(
+        "failures_then_success",
+        "user_id",
+        login.TAKEOVER_BOUND,
+        (("begin", FAIL), ("strict", FAIL), ("relaxed", SUCCESS)),
+        extra=(("ip", _at("ip", "last")),),
+    ),
 ]
 
 UNKEYED_RULES = [
