@@ -11,8 +11,8 @@ so each match is found exactly once.
 
 Copied rows are a fraction ``W / width`` of a sliced key's rows.  Only keys that
 need it are sliced: a first, cheap aggregation finds the hot keys (more than a small
-share of the usable rows; at most :data:`MAX_HOT_KEYS`, so the list sent to the
-executors has a fixed bound).  Hot keys get slices of two bounds -- each task then
+share of the usable rows, or more than a task's worth of them; at most
+:data:`MAX_HOT_KEYS`, so the list sent to the executors has a fixed bound).  Hot keys get slices of two bounds -- each task then
 holds three bounds of that key's rows -- and every other key stays whole, with no
 copies.  An unkeyed input is one hot key.  An explicit width slices every key alike.
 """
@@ -29,9 +29,11 @@ SLICE = "_slice"
 HOME = "_home"
 T_US = "_t"
 
-# A key is hot above this share of the usable rows; at most this many keys are sliced.
+# A key is hot above this share of the usable rows, or above this many rows (about what
+# one task should sort), whichever is lower; at most this many keys are sliced.
 HOT_SHARE = 0.001
-MAX_HOT_KEYS = 1000
+HOT_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
 
 
 def default_slice_width(bound: timedelta | None) -> timedelta | None:
@@ -41,8 +43,11 @@ def default_slice_width(bound: timedelta | None) -> timedelta | None:
     return bound * 2
 
 
-def hot_keys(df: DataFrame, key: list, share: float = HOT_SHARE, limit: int = MAX_HOT_KEYS) -> list:
-    """Key values holding more than ``share`` of the rows of ``df``, at most ``limit``.
+def hot_keys(
+    df: DataFrame, key: list, share: float = HOT_SHARE, rows: int = HOT_ROWS, limit: int = MAX_HOT_KEYS
+) -> list:
+    """Key values holding more than ``share`` of the rows of ``df`` or more than ``rows``
+    rows, the largest ``limit`` of them.
 
     The per-key counts are computed once (a map-side combined aggregation of the key
     columns) and kept while the total and then the top ``limit`` counts (a bounded
@@ -54,7 +59,8 @@ def hot_keys(df: DataFrame, key: list, share: float = HOT_SHARE, limit: int = MA
         total = counts.agg(F.sum("_n")).first()[0] or 0
         if total == 0:
             return []
-        top = counts.where(F.col("_n") > F.lit(share * total)).orderBy(F.desc("_n")).limit(limit).collect()
+        threshold = min(share * total, rows)
+        top = counts.where(F.col("_n") > F.lit(threshold)).orderBy(F.desc("_n")).limit(limit).collect()
     finally:
         counts.unpersist()
     return [tuple(r[k] for k in key) for r in top]
