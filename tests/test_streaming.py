@@ -12,7 +12,6 @@ import os
 import shutil
 import uuid
 
-import pytest
 from conftest import logins_df, pairs, transactions_df
 from pyspark.sql import functions as F
 
