@@ -22,8 +22,14 @@ def epoch_millis_text(ts: Column) -> Column:
     return F.unix_millis(ts).cast("string")
 
 
-def utc_clock(ts: Column) -> Column:
-    """``HH:mm:ss`` (24 h) of a timestamp in UTC."""
+def utc_clock(ts: Column | None = None) -> Column:
+    """``HH:mm:ss`` (24 h) of a timestamp in UTC; the current time when ``ts`` is None.
+
+    The monitors stamp lines with the last event's time, which is the arrival time in
+    processing-time matching and makes replays reproducible.
+    """
+    if ts is None:
+        ts = F.current_timestamp()
     us_of_day = F.pmod(F.unix_micros(ts), F.lit(_US_PER_DAY))
     sec = F.floor(us_of_day / F.lit(1_000_000)).cast("long")
     return F.when(

@@ -119,3 +119,10 @@ def test_approximate_accounts_within_bounds(spark, data_root, folder):
     assert all(e == 0 for r, e in zip(joined, errs) if r.d <= 10)
     assert all(e <= 0.2 * r.d for r, e in zip(joined, errs))
     assert sum(e <= 0.05 * r.d for r, e in zip(joined, errs)) >= 0.99 * len(joined)
+
+
+def test_clock_defaults_to_now(spark):
+    import re
+
+    text = spark.range(1).select(render.utc_clock().alias("c")).collect()[0].c
+    assert re.fullmatch(r"\d\d:\d\d:\d\d", text)
