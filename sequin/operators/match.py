@@ -25,6 +25,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sequin.operators.pattern import RELAXED, STRICT, Pattern
 from sequin.operators.slicing import (
@@ -88,7 +89,8 @@ def slice_input(
         # a null predicate drops the row here just as false does; left unwrapped, the
         # predicate can be pushed into the Parquet scan
         usable = usable.where(prefilter)
-    usable = usable.withColumn(T_US, micros(F.col(time_col)))
+    ntz = isinstance(df.schema[time_col].dataType, T.TimestampNTZType)
+    usable = usable.withColumn(T_US, micros(F.col(time_col), without_zone=ntz))
     only = None
     if width is None:
         width = default_slice_width(horizon)

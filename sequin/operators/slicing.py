@@ -80,8 +80,14 @@ def hot_condition(key: list, values: list) -> Column:
     return key_text(key).isin(texts)
 
 
-def micros(col: Column) -> Column:
-    """Microseconds since the epoch of a ``timestamp`` column."""
+def micros(col: Column, without_zone: bool = False) -> Column:
+    """Microseconds since the epoch of a time column.
+
+    A ``timestamp_ntz`` column (``without_zone``) is read as UTC wall-clock time, so the
+    result does not depend on the session time zone.
+    """
+    if without_zone:
+        col = F.convert_timezone(F.lit("UTC"), F.current_timezone(), col).cast("timestamp")
     return F.unix_micros(col)
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from conftest import logins_df, pairs, transactions_df
 
+from pyspark.sql import functions as F
+
 from sequin.plans import login, payments
 
 IP = "192.0.2.1"
@@ -151,3 +153,13 @@ def test_seven_rows_give_six_runs(spark):
     assert pairs(payments.high_frequency(df)) == [(1, 5), (1, 6), (1, 7), (2, 6), (2, 7), (3, 7)]
     c = payments.high_frequency_match_counts(df).collect()[0]
     assert (c.match_count, c.longest_run) == (6, 7)
+
+
+def test_time_without_zone_reads_as_utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = fails(spark, [0, 1, 2, 3]).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+        assert df.schema["ts"].dataType.typeName() == "timestamp_ntz"
+        assert pairs(login.consecutive_failures(df)) == [(1, 3), (2, 4)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
