@@ -107,7 +107,7 @@ def test_ingest_keeps_one_row_per_id(spark, sf001):
     assert df.count() == raw.select("event_id").distinct().count()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_approximate_accounts_within_bounds(spark, data_root, folder):
     lg = events.read_login_events(spark, os.path.join(data_root, folder, "login_events.parquet"))
     approx = monitoring.failing_accounts_per_ip_approx(lg)
