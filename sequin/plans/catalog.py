@@ -40,59 +40,73 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consecutive_failures(spark, data_dir):
+    """Per account, three adjacent failed logins within five minutes."""
     return login.consecutive_failures(_logins(spark, data_dir))
 
 
 def suspicious_activity(spark, data_dir):
+    """A successful login, then the account's next row from a 10. address within two minutes."""
     return login.suspicious_activity(_logins(spark, data_dir))
 
 
 def brute_force(spark, data_dir):
+    """Every run of five or more failed logins of an account within three minutes."""
     return login.brute_force(_logins(spark, data_dir))
 
 
 def brute_force_members(spark, data_dir):
+    """Brute-force runs with their member event ids in order."""
     return login.brute_force_members(_logins(spark, data_dir))
 
 
 def brute_force_match_counts(spark, data_dir):
+    """Per account, the number of brute-force runs and the longest, without listing them."""
     return login.brute_force_match_counts(_logins(spark, data_dir))
 
 
 def brute_force_by_ip(spark, data_dir):
+    """Per address, brute-force runs that involve two or more accounts."""
     return login.brute_force_by_ip(_logins(spark, data_dir))
 
 
 def brute_force_by_ip_counts(spark, data_dir):
+    """Per address, the number of multi-account runs, the longest, and the most accounts."""
     return login.brute_force_by_ip_counts(_logins(spark, data_dir))
 
 
 def account_sharing(spark, data_dir):
+    """A successful login and the account's next one within thirty seconds."""
     return login.account_sharing(_logins(spark, data_dir))
 
 
 def account_sharing_distinct_ip(spark, data_dir):
+    """Account-sharing pairs from two different known addresses."""
     return login.account_sharing_distinct_ip(_logins(spark, data_dir))
 
 
 def unkeyed_sequence(spark, data_dir):
+    """Three adjacent failed logins of the whole input, whatever the account."""
     return login.unkeyed_sequence(_logins(spark, data_dir))
 
 
 def successful_logins(spark, data_dir):
+    """Every successful login and its audit line."""
     return login.successful_logins(_logins(spark, data_dir))
 
 
 def login_alert_lines(spark, data_dir):
+    """The alert line of each consecutive-failure match."""
     return login.login_alert_lines(_logins(spark, data_dir))
 
 
 def login_monitor(spark, data_dir):
+    """The login monitor's alert and success lines, written as labelled outputs."""
     out = jobs.run_login_monitor(spark, table_path(data_dir, LOGINS), sinks.new_output_dir(spark, "login_monitor"))
     return spark.read.parquet(out["login_monitor"]).select("kind", "event_id", "user_id", "line")
 
 
 def login_security_suite(spark, data_dir):
+    """All login detectors from one read, written partitioned by detector."""
     out = jobs.run_login_security_suite(spark, table_path(data_dir, LOGINS), sinks.new_output_dir(spark, "login_security_suite"))
     df = spark.read.parquet(out["login_security_suite"])
     return df.select("detector", "key_value", *login.MATCH_COLUMNS)
@@ -109,20 +123,24 @@ def login_alert_backfill(spark, data_dir, from_date: date = date(2026, 3, 5), to
 
 
 def failing_accounts_per_ip_approx(spark, data_dir):
+    """Approximate distinct failing accounts per address and UTC hour."""
     return monitoring.failing_accounts_per_ip_approx(_logins(spark, data_dir))
 
 
 def login_event_ingest(spark, data_dir):
+    """The deduplicated login table written by the ingest job."""
     out = jobs.run_login_ingest(spark, table_path(data_dir, LOGINS), sinks.new_output_dir(spark, "login_ingest"))
     return spark.read.schema(events.LOGIN_SCHEMA).parquet(out["events"])
 
 
 def login_event_quarantine(spark, data_dir):
+    """Login rows without an account or a time, with the reason."""
     out = jobs.run_login_ingest(spark, table_path(data_dir, LOGINS), sinks.new_output_dir(spark, "login_ingest"))
     return spark.read.parquet(out["quarantine"]).select("event_id", "reason", "user_id", "ts")
 
 
 def failures_then_success(spark, data_dir):
+    """Two adjacent failed logins, then the account's next successful one, within ten minutes."""
     return login.failures_then_success(_logins(spark, data_dir))
 
 
@@ -153,38 +171,47 @@ def pattern_matches(spark, data_dir, pattern=None, table: str = LOGINS, key="use
 
 
 def large_transactions(spark, data_dir):
+    """Per account, three payments over 10000 within five minutes, smaller ones skipped."""
     return payments.large_transactions(_transactions(spark, data_dir))
 
 
 def quick_transactions(spark, data_dir):
+    """Per account, a payment over 5000 and the next such one within a minute."""
     return payments.quick_transactions(_transactions(spark, data_dir))
 
 
 def high_frequency(spark, data_dir):
+    """Per account, every run of five or more payments over 1000 within thirty minutes."""
     return payments.high_frequency(_transactions(spark, data_dir))
 
 
 def high_frequency_match_counts(spark, data_dir):
+    """Per account, the number of high-frequency runs and the longest."""
     return payments.high_frequency_match_counts(_transactions(spark, data_dir))
 
 
 def transaction_audit(spark, data_dir):
+    """The audit line of every distinct payment."""
     return payments.transaction_audit(_transactions(spark, data_dir))
 
 
 def transaction_alert_lines(spark, data_dir):
+    """The alert line of each large-transaction match."""
     return payments.transaction_alert_lines(_transactions(spark, data_dir))
 
 
 def quick_pattern_notices(spark, data_dir):
+    """The notice line of each quick pair."""
     return payments.quick_pattern_notices(_transactions(spark, data_dir))
 
 
 def high_frequency_notices(spark, data_dir):
+    """The notice line of each high-frequency run."""
     return payments.high_frequency_notices(_transactions(spark, data_dir))
 
 
 def transaction_monitor(spark, data_dir):
+    """The payment monitor's four labelled outputs from one read, partitioned by label."""
     out = jobs.run_transaction_monitor(
         spark, table_path(data_dir, TRANSACTIONS), sinks.new_output_dir(spark, "transaction_monitor")
     )
@@ -192,11 +219,13 @@ def transaction_monitor(spark, data_dir):
 
 
 def transaction_event_ingest(spark, data_dir):
+    """The deduplicated payment table written by the ingest job."""
     out = jobs.run_transaction_ingest(spark, table_path(data_dir, TRANSACTIONS), sinks.new_output_dir(spark, "transaction_ingest"))
     return spark.read.schema(events.TRANSACTION_SCHEMA).parquet(out["events"])
 
 
 def transaction_event_quarantine(spark, data_dir):
+    """Payments without an account or a usable amount, with the reason."""
     out = jobs.run_transaction_ingest(spark, table_path(data_dir, TRANSACTIONS), sinks.new_output_dir(spark, "transaction_ingest"))
     return spark.read.parquet(out["quarantine"]).select("event_id", "reason", "user_id", "amount")
 
@@ -205,12 +234,14 @@ def transaction_event_quarantine(spark, data_dir):
 
 
 def alert_daily_counts(spark, data_dir):
+    """Matches and distinct keys per detector and UTC day, from one read of each table."""
     path = f"{sinks.new_output_dir(spark, 'alert_daily_counts')}/counts"
     monitoring.run_alert_daily_counts(spark, table_path(data_dir, LOGINS), table_path(data_dir, TRANSACTIONS), path)
     return spark.read.parquet(path).select("detector", "day", "match_count", "key_count")
 
 
 def event_record_text(spark, data_dir):
+    """Every distinct login and payment in its record's text form."""
     return monitoring.event_record_text(_logins(spark, data_dir), _transactions(spark, data_dir))
 
 
@@ -218,24 +249,29 @@ def event_record_text(spark, data_dir):
 
 
 def line_source(spark, data_dir):
+    """The channel's lines, unchanged."""
     return _lines(spark, data_dir).select("line_id", "arrival_ts", "value")
 
 
 def parse_key_values(spark, data_dir):
+    """Lines that parse as key,integer."""
     return lines.parse_key_values(_lines(spark, data_dir))
 
 
 def line_rejects(spark, data_dir):
+    """Lines that do not parse, written to a quarantine table."""
     path = f"{sinks.new_output_dir(spark, 'line_rejects')}/quarantine"
     sinks.write_table(lines.line_rejects(_lines(spark, data_dir)), path)
     return spark.read.parquet(path).select("line_id", "value")
 
 
 def even_values(spark, data_dir):
+    """Parsed lines with an even value, rendered as one-stage matches."""
     return channel.even_values(lines.parse_key_values(_lines(spark, data_dir)))
 
 
 def line_parity_monitor(spark, data_dir):
+    """The line job's echo and match outputs (rejects go to quarantine)."""
     out = jobs.run_line_parity_monitor(spark, table_path(data_dir, LINES), sinks.new_output_dir(spark, "line_parity_monitor"))
     return spark.read.parquet(out["output"]).select("kind", "line_id", "text")
 
@@ -244,15 +280,18 @@ def line_parity_monitor(spark, data_dir):
 
 
 def tracking_log_ingest(spark, data_dir):
+    """Tracking payloads conformed to the twelve-field record table."""
     out = jobs.run_tracking_ingest(spark, table_path(data_dir, TRACKING), sinks.new_output_dir(spark, "tracking_ingest"))
     return spark.read.parquet(out["records"]).select("record_id", "received_ts", *tracking.RECORD_COLUMNS)
 
 
 def tracking_log_rejects(spark, data_dir):
+    """Tracking payloads that are not one JSON object."""
     out = jobs.run_tracking_ingest(spark, table_path(data_dir, TRACKING), sinks.new_output_dir(spark, "tracking_ingest"))
     return spark.read.parquet(out["rejects"]).select("record_id", "received_ts", "payload")
 
 
 def tracking_record_text(spark, data_dir):
+    """Each conformed tracking record in its text form."""
     raw = events.one_per_id(tracking.read_tracking_log(spark, table_path(data_dir, TRACKING)), "record_id")
     return tracking.record_text(tracking.conform(raw))
