@@ -10,7 +10,9 @@ bound.  On every call, driven by new rows or by an event-time timeout:
 
 1. new rows are added, copies of a known ``event_id`` skipped;
 2. rows at or below the watermark are released -- no later on-time row can sort before
-   them, so the released rows are final and in ``(ts, event_id)`` order;
+   them, so the released rows are final and in ``(ts, event_id)`` order (Spark's
+   watermark never drops below the epoch, so event times are assumed to lie more than
+   the delay after 1970);
 3. every match whose last row was just released is emitted;
 4. released rows more than one bound behind the watermark are dropped, and a timeout
    is set for the next release, or for the moment the key's state can be removed.

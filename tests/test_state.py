@@ -136,7 +136,9 @@ def _naive_strict3(rows, bound_s=300):
 )
 def test_any_batch_split_gives_the_batch_result(rows, cuts, rnd):
     # arrival order: time order with some rows swapped, so a few arrive late
-    arrivals = sorted(((i + 1, s, t) for i, (s, t) in enumerate(rows)), key=lambda r: (r[2], r[0]))
+    # times start well after the epoch: the watermark never goes below 0, so rows within
+    # the delay of 1970 would look released (Spark drops them as late there too)
+    arrivals = sorted(((i + 1, s, t + 10_000) for i, (s, t) in enumerate(rows)), key=lambda r: (r[2], r[0]))
     for _ in range(len(arrivals) // 3):
         i, j = rnd.randrange(len(arrivals) or 1), rnd.randrange(len(arrivals) or 1)
         if arrivals:
