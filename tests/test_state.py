@@ -128,14 +128,27 @@ def _naive_strict3(rows, bound_s=300):
     return sorted(got)
 
 
-@settings(max_examples=60, deadline=None)
+def _naive_runs(rows, n=5, bound_s=180):
+    q = sorted((t, eid) for eid, status, t in rows if status == "FAIL")
+    return sorted((q[a][1], q[b][1]) for a in range(len(q)) for b in range(a + n - 1, len(q)) if q[b][0] - q[a][0] < bound_s)
+
+
+def _naive_pairs(rows, bound_s=30):
+    q = sorted((t, eid) for eid, status, t in rows if status == "SUCCESS")
+    return sorted((q[i][1], q[i + 1][1]) for i in range(len(q) - 1) if q[i + 1][0] - q[i][0] < bound_s)
+
+
+NAIVE = {"consecutive_failures": _naive_strict3, "brute_force": _naive_runs, "account_sharing": _naive_pairs}
+
+
+@settings(max_examples=40, deadline=None)
 @given(
     st.lists(st.tuples(st.sampled_from(["FAIL", "FAIL", "SUCCESS"]), st.integers(0, 400)), max_size=30),
     st.lists(st.integers(1, 5), min_size=1, max_size=30),
     st.randoms(use_true_random=False),
+    st.sampled_from(sorted(NAIVE)),
 )
-def test_any_batch_split_gives_the_batch_result(rows, cuts, rnd):
-    # arrival order: time order with some rows swapped, so a few arrive late
+def test_any_batch_split_gives_the_batch_result(rows, cuts, rnd, rule):
     # times start well after the epoch: the watermark never goes below 0, so rows within
     # the delay of 1970 would look released (Spark drops them as late there too)
     arrivals = sorted(((i + 1, s, t + 10_000) for i, (s, t) in enumerate(rows)), key=lambda r: (r[2], r[0]))
@@ -144,7 +157,7 @@ def test_any_batch_split_gives_the_batch_result(rows, cuts, rnd):
         if arrivals:
             arrivals[i], arrivals[j] = arrivals[j], arrivals[i]
     on_time = _on_time(arrivals)
-    fn = make_state_function(rules.rules_named(rules.LOGIN_RULES, ["consecutive_failures"]), ["user_id", "status", "ip"])
+    fn = make_state_function(rules.rules_named(rules.LOGIN_RULES, [rule]), ["user_id", "status", "ip"])
     state, emitted, top, pos, k = FakeState(), [], None, 0, 0
     while pos < len(on_time):
         size = cuts[k % len(cuts)]
@@ -161,5 +174,5 @@ def test_any_batch_split_gives_the_batch_result(rows, cuts, rnd):
     if state.exists:
         out = call(fn, state, None, watermark_s=10**6)
         emitted += list(zip(out.get("first_event_id", []), out.get("last_event_id", [])))
-    assert sorted((int(a), int(b)) for a, b in emitted) == _naive_strict3(on_time)
+    assert sorted((int(a), int(b)) for a, b in emitted) == NAIVE[rule](on_time)
     assert not state.exists
