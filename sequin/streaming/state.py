@@ -21,6 +21,7 @@ bound.  On every call, driven by new rows or by an event-time timeout:
 from __future__ import annotations
 
 import json
+import warnings
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -30,6 +31,12 @@ from pyspark.sql import types as T
 
 from sequin.streaming import kernels
 
+# Output frames often hold all-null columns (fields a rule does not fill); pandas warns
+# about that on every micro-batch when Spark joins them up.  The result is unaffected.
+warnings.filterwarnings(
+    "ignore", message="The behavior of DataFrame concatenation with empty or all-NA entries", category=FutureWarning
+)
+
 KIND = "_kind"
 KEY = "_key"
 T_US = "_t"
