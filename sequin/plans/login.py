@@ -220,9 +220,11 @@ def shared_login_inputs(logins: DataFrame) -> tuple:
     """Two partitioned inputs serving every login detector: by user, and by address.
 
     The by-user input holds every usable row; the by-address input only ``FAIL`` rows
-    with a known account, which is all the address detector reads.  Both are hash
-    partitioned on ``(key, slice)`` so detectors add no further exchange.
+    with a known account, which is all the address detector reads.  Only the columns
+    the detectors read are kept.  Both are hash partitioned on ``(key, slice)`` so
+    detectors add no further exchange.
     """
+    logins = logins.select("event_id", "user_id", "status", "ts", "ip")
     by_user = slice_input(logins, "user_id", horizon=SUITE_HORIZON)
     by_ip = slice_input(
         logins.where(F.col("user_id").isNotNull()), "ip", horizon=BRUTE_FORCE_BOUND, prefilter=failed()

@@ -143,7 +143,8 @@ def shared_payment_input(transactions: DataFrame) -> SlicedInput:
     """
     lowest = min(LARGE_AMOUNT, QUICK_AMOUNT, FREQUENT_AMOUNT)
     horizon = max(LARGE_BOUND, QUICK_BOUND, FREQUENT_BOUND)
-    s = slice_input(_keyed(transactions), "user_id", horizon=horizon, prefilter=above(lowest))
+    rows = _keyed(transactions).select("event_id", "user_id", "amount", "ts")
+    s = slice_input(rows, "user_id", horizon=horizon, prefilter=above(lowest))
     return SlicedInput(s.df.repartition(*s.parts), s.key, s.time_col, s.order_col, s.horizon, s.width)
 
 
