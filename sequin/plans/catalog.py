@@ -2,7 +2,7 @@
 
 Every function here takes ``(spark, data_dir)``, where ``data_dir`` holds the tables
 as ``<name>.parquet`` (``login_events``, ``transaction_events``, ``text_lines``,
-``tracking_log``), and returns a DataFrame.  Jobs whose contract is to write tables
+``tracking_log``), and returns a DataFrame.  Jobs that produce tables
 write them under the session's shared work folder and return what they wrote, read
 back; the others return the lazy result.
 """
