@@ -226,23 +226,11 @@ def _match(keyed: DataFrame, rules: list, columns: list, delay: str, audit=None)
 LOGIN_COLUMNS = ["user_id", "status", "ip"]
 
 
-def start_login_matching(
-    spark: SparkSession,
-    tagged: str,
-    out: str,
-    checkpoint: str,
-    rules: list,
-    delay: timedelta = lateness.LOGIN_DELAY,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Match on-time login rows per key with ``rules``; append match rows to ``out``.
-
-    Keyed rules read rows with a known account and time that are not late; an unkeyed
-    rule reads every row with a time that is not late by the all-rows watermark.  The
-    two kinds need different watermarks, so keyed and unkeyed rules go to separate jobs.
-    Each trigger reads every tag batch published so far: a tag batch must never be
-    split between micro-batches, or rows could arrive behind the watermark.
-    """
+def login_matches(
+    spark: SparkSession, tagged: str, rules: list, delay: timedelta = lateness.LOGIN_DELAY
+) -> DataFrame:
+    """The streaming DataFrame of :func:`start_login_matching`: one read of the tags and
+    one stateful operator evaluating every rule per key."""
     stream = _read_stream(spark, TAGGED_SCHEMA, tagged, None)
     kinds = {r.kind for r in rules}
     if ALL in kinds and len(kinds) > 1:
@@ -260,13 +248,33 @@ def start_login_matching(
     keyed = _keyed_rows(on_time, spec, LOGIN_COLUMNS)
     seconds = delay / timedelta(seconds=1)
     matches = _match(keyed, rules, LOGIN_COLUMNS, f"{seconds} seconds")
-    matches = matches.withColumn(
+    return matches.withColumn(
         "line",
         F.when(
             F.col("detector") == "consecutive_failures",
             render.login_alert_line(F.col("key_value"), F.col("start_ts"), F.col("end_ts")),
         ),
     )
+
+
+def start_login_matching(
+    spark: SparkSession,
+    tagged: str,
+    out: str,
+    checkpoint: str,
+    rules: list,
+    delay: timedelta = lateness.LOGIN_DELAY,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Match on-time login rows per key with ``rules``; append match rows to ``out``.
+
+    Keyed rules read rows with a known account and time that are not late; an unkeyed
+    rule reads every row with a time that is not late by the all-rows watermark.  The
+    two kinds need different watermarks, so keyed and unkeyed rules go to separate jobs.
+    Each trigger reads every tag batch published so far: a tag batch must never be
+    split between micro-batches, or rows could arrive behind the watermark.
+    """
+    matches = login_matches(spark, tagged, rules, delay)
     writer = (
         matches.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

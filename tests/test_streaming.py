@@ -188,3 +188,11 @@ def test_any_pattern_on_a_stream_equals_batch(spark, tmp_path, sf001):
         first, last = ("first", "last") if pattern.is_repeat else (pattern.names[0], pattern.names[-1])
         want = sorted((r[first]["event_id"], r[last]["event_id"]) for r in batch.collect())
         assert got == want
+
+
+def test_suite_stream_reads_once_with_one_stateful_operator(spark, tmp_path):
+    _, run = run_login(spark, tmp_path, [[("a", "FAIL", 0)], [("z", "SUCCESS", END)]])
+    df = jobs.login_matches(spark, f"{run}/tagged", rules.rules_named(rules.LOGIN_RULES, login.SUITE))
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count("FlatMapGroupsInPandasWithState") == 1
+    assert plan.count("StreamingRelation") == 1
