@@ -3,7 +3,8 @@
 ``find_matches`` applies a :class:`~sequin.operators.pattern.Pattern` to a DataFrame
 and returns one row per match.  The physical plan is always: scan, (optional) filter,
 one hash exchange on ``(key, slice)``, sort, a stack of window operators sharing that
-sort, and a filter.  No Python runs per row.
+sort, and a filter.  No Python runs per row.  Before it, a small counting pass over
+the key column finds the hot keys that get time slices (see ``slicing``).
 
 Chains take one of three plans:
 
@@ -15,7 +16,8 @@ Chains take one of three plans:
 
 A repeated stage is matched from each run's last row: a range frame of one bound
 collects the candidate first rows, and every candidate at least ``n - 1`` rows back is
-a match.  Per-key match counts use a growing frame instead and never list matches.
+a match.  Per-key counts (``repeat_counts``) and per-first-row counts
+(``repeat_start_counts``) use growing frames instead and never list matches.
 """
 
 from __future__ import annotations
