@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sequin.llm import exact_dedup, packing, personal_data, quality, secrets, simhash, token_files
+from sequin.llm import exact_dedup, language, packing, personal_data, quality, secrets, sentence_pieces, simhash, token_files
 from sequin.llm.columns import count_kind, listed
 from sequin.llm.tokens import vocabulary
 from sequin.sources.sinks import new_output_dir
@@ -77,3 +79,18 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(files).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the language of its text, learned from the documents that aren't held out."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    profiles = language.language_profiles(docs.where(~held_out))
+    return language.identified(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = sentence_pieces.encoded_pieces(documents(spark, data_dir), sentence_pieces.piece_table(spark, model))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
