@@ -8,6 +8,7 @@ session time zone.
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,8 +52,20 @@ def utc_hour_start(ts: Column) -> Column:
 
 
 def money(x: Column) -> Column:
-    """Two decimals, no grouping; NaN prints ``NaN`` and null prints ``null``."""
-    return F.format_string("%.2f", x)
+    """Two decimals, no grouping, rounded half-up from the exact binary value.
+
+    NaN prints ``NaN`` and null prints ``null``. The fraction is scaled by a power of two, which is
+    exact, and rounded in whole numbers. Fractions too small for that scale round to zero anyway, and
+    numbers from 2**52 on have no fraction.
+    """
+    size = F.abs(x)
+    whole = F.floor(size)
+    scaled = ((size - whole) * F.lit(2.0**62)).cast("long").cast("decimal(20,0)")
+    cents = F.call_function("div", scaled * 200 + F.lit(Decimal(2**62)), F.lit(Decimal(2**63)))
+    total = whole * 100 + cents.cast("long")
+    digits = F.format_string("%s%d.%02d", F.when(x < 0, "-").otherwise(""), F.call_function("div", total, F.lit(100)), total % 100)
+    printed = F.when((size > 0) & (size < 2.0**52), digits).otherwise(F.format_string("%.2f", x))
+    return F.when(x.isNull(), "null").otherwise(printed)
 
 
 def minutes_text(bound: timedelta) -> str:

@@ -23,6 +23,12 @@ TRANSACTIONS = "transaction_events"
 LINES = "text_lines"
 TRACKING = "tracking_log"
 
+# Tables that jobs write by partition, read back with these columns even if they have no rows.
+MATCHES = "first_event_id long, last_event_id long, start_ts timestamp, end_ts timestamp"
+SUITE_COLUMNS = f"key_value string, {MATCHES}, detector string"
+ALERT_COLUMNS = f"user_id string, {MATCHES}, start_date date"
+MONITOR_COLUMNS = "user_id string, first_event_id long, last_event_id long, line string, label string"
+
 
 def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.read_login_events(spark, table_path(data_dir, LOGINS))
@@ -102,13 +108,13 @@ def login_alert_lines(spark, data_dir):
 def login_monitor(spark, data_dir):
     """The login monitor's alert and success lines, written as labelled outputs."""
     out = jobs.run_login_monitor(spark, table_path(data_dir, LOGINS), sinks.new_output_dir(spark, "login_monitor"))
-    return spark.read.parquet(out["login_monitor"]).select("kind", "event_id", "user_id", "line")
+    return sinks.read_table(spark, out["login_monitor"], "event_id long, user_id string, line string, kind string").select("kind", "event_id", "user_id", "line")
 
 
 def login_security_suite(spark, data_dir):
     """All login detectors from one read, written partitioned by detector."""
     out = jobs.run_login_security_suite(spark, table_path(data_dir, LOGINS), sinks.new_output_dir(spark, "login_security_suite"))
-    df = spark.read.parquet(out["login_security_suite"])
+    df = sinks.read_table(spark, out["login_security_suite"], SUITE_COLUMNS)
     return df.select("detector", "key_value", *login.MATCH_COLUMNS)
 
 
@@ -118,7 +124,7 @@ def login_alert_backfill(spark, data_dir, from_date: date = date(2026, 3, 5), to
     source = table_path(data_dir, LOGINS)
     jobs.backfill_login_alerts(spark, source, table, from_date, to_date)
     jobs.backfill_login_alerts(spark, source, table, from_date, to_date)
-    df = spark.read.parquet(table)
+    df = sinks.read_table(spark, table, ALERT_COLUMNS)
     return df.select("user_id", "first_event_id", "last_event_id", "start_ts", "end_ts", "start_date")
 
 
@@ -215,7 +221,9 @@ def transaction_monitor(spark, data_dir):
     out = jobs.run_transaction_monitor(
         spark, table_path(data_dir, TRANSACTIONS), sinks.new_output_dir(spark, "transaction_monitor")
     )
-    return spark.read.parquet(out["transaction_monitor"]).select("label", "user_id", "first_event_id", "last_event_id", "line")
+    return sinks.read_table(spark, out["transaction_monitor"], MONITOR_COLUMNS).select(
+        "label", "user_id", "first_event_id", "last_event_id", "line"
+    )
 
 
 def transaction_event_ingest(spark, data_dir):
@@ -273,7 +281,7 @@ def even_values(spark, data_dir):
 def line_parity_monitor(spark, data_dir):
     """The line job's echo and match outputs (rejects go to quarantine)."""
     out = jobs.run_line_parity_monitor(spark, table_path(data_dir, LINES), sinks.new_output_dir(spark, "line_parity_monitor"))
-    return spark.read.parquet(out["output"]).select("kind", "line_id", "text")
+    return sinks.read_table(spark, out["output"], "line_id long, text string, kind string").select("kind", "line_id", "text")
 
 
 # --- tracking log --------------------------------------------------------------

@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -22,14 +24,13 @@ def work_root(spark: SparkSession) -> str:
     which is then also set as the session's checkpoint folder; a cluster session
     without it is an error, since a machine-local folder is not shared.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="sequin-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -48,12 +49,18 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> str:
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> str:
-    """Overwrite only the partitions present in ``df``; others at ``path`` stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+def read_table(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A table that a job wrote, which has no files if the job had no rows."""
+    return spark.read.schema(columns).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: str, values: list) -> str:
+    """Replace the partitions of all ``values``, also those without rows; others at ``path`` stay."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for value in values:
+            part = df.where(F.col(partition_by) == F.lit(value)).drop(partition_by)
+            part.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+    finally:
+        df.unpersist()
     return path

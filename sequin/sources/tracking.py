@@ -45,7 +45,7 @@ _PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k, _ in FIELDS]
     + [T.StructField(ALTERNATE_OPERATION_KEY, T.StringType()), T.StructField(_CORRUPT, T.StringType())]
 )
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+_OBJECT_START = r"^\s*\{"
 
 
 def read_tracking_log(spark: SparkSession, path: str) -> DataFrame:
@@ -53,11 +53,13 @@ def read_tracking_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(log: DataFrame) -> DataFrame:
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **strict}
     j = F.from_json(F.col("payload"), _PAYLOAD_SCHEMA, opts)
-    is_object = (
-        F.coalesce(F.col("payload").rlike(_OBJECT_TEXT), F.lit(False)) & j.isNotNull() & j.getField(_CORRUPT).isNull()
-    )
+    # As the only element of a strict JSON array, the payload is one well-formed value.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    starts = F.col("payload").rlike(_OBJECT_START)
+    is_object = F.coalesce(starts & alone, F.lit(False)) & j.isNotNull() & j.getField(_CORRUPT).isNull()
     return log.select("record_id", "received_ts", "payload", j.alias("_j"), is_object.alias("_is_object"))
 
 

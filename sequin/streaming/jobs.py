@@ -33,10 +33,8 @@ from sequin.streaming import lateness
 from sequin.streaming.state import ALL, KEY, KIND, OUTPUT_SCHEMA, STATE_SCHEMA, T_US, make_state_function
 
 BATCH = "batch_id"
-# Copies of a row share its arrival time and the stream arrives in that order, so a
-# short horizon of arrival time bounds the deduplication state.
-DEDUP_HORIZON = "1 minute"
-PROCESSING_DELAY = "1 second"
+# How far payments may arrive out of their time order and still be matched.
+PROCESSING_DELAY = "10 minutes"
 
 TAGGED_SCHEMA = T.StructType(
     events.LOGIN_SCHEMA.fields
@@ -108,9 +106,33 @@ def _persisted(handle):
     return run
 
 
-def run_until_done(query: StreamingQuery, timeout_s: float = 1800) -> None:
+def _was_written(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def _first_copies(batch: DataFrame, batch_id: int, seen: str, id_col: str, arrival: str) -> DataFrame:
+    """The batch's rows whose id no earlier batch had, one for each id.
+
+    Copies share their arrival time, so only the ids of the batch's own arrival days are read from the
+    table at ``seen``, however late the rows come. The new ids are added to it.
+    """
+    day = render.utc_date(F.col(arrival))
+    rows = batch.dropDuplicates([id_col])
+    spark = batch.sparkSession
+    if _was_written(spark, seen):
+        first, last = rows.agg(F.min(day), F.max(day)).first()
+        schema = T.StructType([batch.schema[id_col], T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType())])
+        known = spark.read.schema(schema).parquet(seen).where((F.col(BATCH) < batch_id) & F.col("day").between(first, last))
+        rows = rows.join(known.select(id_col), id_col, "left_anti").select(*batch.columns)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    _write_batch(rows.select(id_col, day.alias("day")), seen, batch_id, "day")
+    return rows
+
+
+def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its input; raise its error if any."""
-    finished = query.awaitTermination(timeout_s)
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     if not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
@@ -138,14 +160,13 @@ def start_login_tagging(
     ``all_watermark_ts`` use every row with a known time (for unkeyed matching).
     """
     stream = _read_stream(spark, events.LOGIN_SCHEMA, source, max_files)
-    first = stream.withWatermark("ingest_ts", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["event_id"])
 
     def tag(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = _first_copies(batch, batch_id, f"{progress}-ids", "event_id", "ingest_ts")
         try:
-            _tag(batch, batch_id)
+            _tag(rows, batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     def _tag(batch: DataFrame, batch_id: int) -> None:
         prior = _prior_max(spark, progress, batch_id)
@@ -168,7 +189,7 @@ def start_login_tagging(
         )
         _publish_batch(spark, seen, progress, batch_id)
 
-    writer = first.writeStream.foreachBatch(tag).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(tag).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
@@ -177,17 +198,14 @@ def _prior_max(spark: SparkSession, progress: str, batch_id: int) -> tuple:
     alone, which carries the running maximum; the whole table only if that row is missing."""
     if batch_id == 0:
         return (None, None)
-    try:
-        p = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{progress}/{BATCH}={batch_id - 1}")
-        row = p.agg(F.max("max_us"), F.max("all_max_us")).first()
-        if row is not None and (row[0] is not None or row[1] is not None):
+    last = f"{progress}/{BATCH}={batch_id - 1}"
+    if _was_written(spark, last):
+        row = spark.read.schema(PROGRESS_SCHEMA).parquet(last).agg(F.max("max_us"), F.max("all_max_us")).first()
+        if row[0] is not None or row[1] is not None:
             return (row[0], row[1])
-    except Exception:
-        pass
-    try:
-        p = spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
-    except Exception:
+    if not _was_written(spark, progress):
         return (None, None)
+    p = spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
     row = p.where(F.col(BATCH) < batch_id).agg(F.max("max_us"), F.max("all_max_us")).first()
     return (row[0], row[1]) if row is not None else (None, None)
 
@@ -451,22 +469,23 @@ def start_event_ingest(
     """Append one row per distinct ``event_id`` to ``out`` and unusable rows to
     ``quarantine``.  ``kind`` is ``login`` or ``transaction``.
 
-    Copies of an event share its arrival time, so deduplication state only needs to
-    cover a short horizon of arrival time.
+    Copies are found by the ids already written for the same day, so no row is ever too late.
     """
     if kind == "login":
         schema, arrival, check = events.LOGIN_SCHEMA, "ingest_ts", events.login_quarantine
     else:
         schema, arrival, check = events.TRANSACTION_SCHEMA, "ts", events.transaction_quarantine
     stream = _read_stream(spark, schema, source, max_files)
-    first = stream.withWatermark(arrival, DEDUP_HORIZON).dropDuplicatesWithinWatermark(["event_id"])
 
-    @_persisted
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
-        _write_batch(check(batch), quarantine, batch_id)
+        rows = _first_copies(batch, batch_id, f"{out}-ids", "event_id", arrival)
+        try:
+            _write_batch(rows, out, batch_id)
+            _write_batch(check(rows), quarantine, batch_id)
+        finally:
+            rows.unpersist()
 
-    writer = first.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
@@ -481,13 +500,15 @@ def start_tracking_ingest(
 ) -> StreamingQuery:
     """Conform tracking records as they are received; non-object payloads to ``rejects``."""
     stream = _read_stream(spark, tracking.TRACKING_LOG_SCHEMA, source, max_files)
-    first = stream.withWatermark("received_ts", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["record_id"])
 
-    @_persisted
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(tracking.conform(batch), out, batch_id)
-        _write_batch(tracking.rejects(batch), rejects, batch_id)
+        rows = _first_copies(batch, batch_id, f"{out}-ids", "record_id", "received_ts")
+        try:
+            _write_batch(tracking.conform(rows), out, batch_id)
+            _write_batch(tracking.rejects(rows), rejects, batch_id)
+        finally:
+            rows.unpersist()
 
-    writer = first.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 

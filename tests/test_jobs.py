@@ -126,3 +126,41 @@ def test_clock_defaults_to_now(spark):
 
     text = spark.range(1).select(render.utc_clock().alias("c")).collect()[0].c
     assert re.fullmatch(r"\d\d:\d\d:\d\d", text)
+
+
+def test_backfill_empties_days_that_lose_their_alerts(spark, tmp_path):
+    from datetime import date
+
+    from conftest import BASE, logins_df
+
+    failures = [(n, "ann", "FAIL", n, "1.1.1.1") for n in range(3)]
+    table, day = str(tmp_path / "alerts"), BASE.date()
+    for rows, alerts in ((failures, 1), (failures[:2], 0)):
+        source = str(tmp_path / f"logins-{alerts}")
+        logins_df(spark, rows).write.parquet(source)
+        jobs.backfill_login_alerts(spark, source, table, day, date.fromordinal(day.toordinal() + 1))
+        columns = "user_id string, first_event_id long, start_date date"
+        assert sinks.read_table(spark, table, columns).count() == alerts
+
+
+def test_ingest_keeps_rows_that_arrive_far_out_of_order(spark, tmp_path):
+    import os
+
+    from conftest import transactions_df
+
+    from sequin.streaming import jobs as streams
+
+    source = tmp_path / "in"
+    source.mkdir()
+    for k, seconds in enumerate([1000, 1010, 600, 1020]):
+        part = tmp_path / f"part-{k}"
+        rows = [(k, "ann", 5.0, seconds)] + ([(0, "ann", 5.0, 1000)] if k == 3 else [])
+        transactions_df(spark, rows).coalesce(1).write.parquet(str(part))
+        target = source / f"{k}.parquet"
+        next(part.glob("*.parquet")).rename(target)
+        os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
+    out = str(tmp_path / "out")
+    streams.run_until_done(
+        streams.start_event_ingest(spark, str(source), out, f"{out}-bad", f"{out}-state", "transaction")
+    )
+    assert sorted(r.event_id for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sequin.sources import tracking
 
 
@@ -44,3 +46,10 @@ def test_record_text_prints_null(spark):
     text = tracking.record_text(tracking.conform(df)).collect()[0].text
     assert text.startswith("EventLog{time='t', entryid='e', event='null'")
     assert text.endswith("positionFullName='null'}")
+
+
+@pytest.mark.parametrize("payload", ['{"time":"a"}{"time":"b"}', '{"time":"a"}}', "{'time':'a'}", '{"time":NaN}'])
+def test_malformed_payloads_are_rejected(spark, payload):
+    log = spark.createDataFrame([(1, None, payload)], tracking.TRACKING_LOG_SCHEMA)
+    assert tracking.conform(log).count() == 0
+    assert tracking.rejects(log).count() == 1
