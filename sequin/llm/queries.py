@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sequin.llm import exact_dedup, language, packing, personal_data, quality, secrets, sentence_pieces, simhash, token_files
+from sequin.llm import exact_dedup, language, packing, personal_data, quality, repeated_text, secrets, sentence_pieces, simhash, token_files
 from sequin.llm.columns import count_kind, listed
 from sequin.llm.tokens import vocabulary
 from sequin.sources.sinks import new_output_dir
@@ -94,3 +94,14 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     ids = sentence_pieces.encoded_pieces(documents(spark, data_dir), sentence_pieces.piece_table(spark, model))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that also occur elsewhere."""
+    return repeated_text.without_repeats(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
