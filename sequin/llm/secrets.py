@@ -81,10 +81,11 @@ def find_secrets(
 
 def without_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars", **names: str) -> DataFrame:
     """``docs`` with every secret in their texts masked and the lengths of changed texts renewed."""
-    found = find_secrets(docs, text, **names).select("doc.*", "spans")
-    clean = F.when(F.size("spans") > 0, c.masked(F.col(text), F.col("spans"), MASK)).otherwise(F.col(text))
-    masked = found.withColumn(text, clean)
-    if length in docs.columns:
-        renewed = F.when(F.size("spans") > 0, F.length(text)).otherwise(F.col(length))
-        masked = masked.withColumn(length, renewed.cast(docs.schema[length].dataType))
-    return masked.select(*docs.columns)
+    found = find_secrets(docs, text, **names)
+    changed = F.size("spans") > 0
+    columns = {name: F.col("doc")[name] for name in docs.columns}
+    columns[text] = F.when(changed, c.masked(columns[text], F.col("spans"), MASK)).otherwise(columns[text])
+    if length in columns:
+        renewed = F.when(changed, F.length(columns[text])).otherwise(columns[length])
+        columns[length] = renewed.cast(docs.schema[length].dataType)
+    return found.select(*[column.alias(name) for name, column in columns.items()])

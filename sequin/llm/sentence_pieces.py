@@ -81,7 +81,7 @@ def encoded_pieces(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", t
         F.monotonically_increasing_id().alias("row"),
         F.when(marked != "", F.concat(F.lit(SPACE), marked)).otherwise("").alias("text"),
     )
-    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(4 * parts))).repartition(parts, "bucket")
+    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(parts))).repartition(parts, "bucket")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     different = dealt.select("bucket", F.explode(F.array_distinct(words)).alias("word")).distinct()
 
@@ -102,6 +102,8 @@ def encoded_pieces(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", t
     solved = (
         different.select("bucket", "word", F.inline(substrings(F.col("word"))))
         .join(vocabulary, "piece", "left")
+        # One row stays for words without any piece.
+        .where("id is not null or end = 1")
         .groupBy("bucket", "word")
         .agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("start", "end", "id", "cost"))).alias("edges"))
         .select("bucket", "word", cheapest_path(F.col("word"), F.col("edges"), first_byte).alias("ids"))

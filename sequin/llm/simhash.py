@@ -85,7 +85,7 @@ def near_groups(
 
 
 def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
-    """``docs`` with the document that names its group; rows that repeat an id count as one."""
+    """``docs`` with the document that names its group; rows that repeat an id, or have none, count as one."""
     groups = near_groups(docs, doc_id, text, **options)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
     return docs.join(kept, docs[doc_id].eqNullSafe(kept["_id"]), "left_semi").dropDuplicates([doc_id])
