@@ -32,7 +32,7 @@ WIDTH = 200
 GRAM = 40
 #: Stretches of one anchor that a shard takes, and bytes whose suffixes are sorted together.
 CROWD = 5_000
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 400_000
 BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Lower bits of a hash that hold a position; longer texts are searched in blocks.
 PLACE_BITS = 24
