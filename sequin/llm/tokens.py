@@ -6,6 +6,8 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress, repeat
+from operator import is_
 
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 END_ID = 1
 #: Characters encoded at a time, and words remembered before the older half is forgotten.
 BATCH_CHARS = 1_000_000
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 #: A blank before a space that isn't followed by a word; such blanks may form one token together.
 JOINED_BLANKS = re.compile(r"\s (?:\s|\Z)")
 
@@ -43,24 +45,26 @@ class TextEncoder:
         return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if JOINED_BLANKS.search(t) else t.split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        new = set()
-        for words in split:
-            if words:
-                new.update(words)
-        new.difference_update(known)
+        firsts, rests, new = [], [], set()
+        for text in texts:
+            first, *words = [text] if JOINED_BLANKS.search(text) else text.split(" ")
+            found = list(map(known.get, words))
+            unknown = list(compress(words, map(is_, found, repeat(None))))
+            new.update(unknown)
+            firsts.append(first)
+            rests.append((found, unknown))
         for word in new & older.keys():
             known[word] = older[word]
         missing = [w for w in new if w not in known]
         known.update(zip(missing, self._plain([" " + w for w in missing])))
-        starts = iter(self._plain([t if words is None else words[0] for t, words in zip(texts, split)]))
-        return [
-            first if words is None else first + b"".join(map(known.__getitem__, words[1:]))
-            for first, words in zip(starts, split)
-        ]
+        out = []
+        for start, (found, unknown) in zip(self._plain(firsts), rests):
+            filled = map(known.__getitem__, unknown)
+            out.append(start + b"".join([next(filled) if ids is None else ids for ids in found]))
+        return out
 
 
 #: One encoder per worker process, so that what it remembers serves later tasks too.
