@@ -154,6 +154,8 @@ def find_matches(
     if not isinstance(df, SlicedInput) and df.isStreaming:
         from sequin.streaming.patterns import stream_matches
 
+        if payload or members or distinct_counts:
+            raise ValueError("a streamed pattern returns no payload, members or distinct counts")
         keys = [key] if isinstance(key, str) else list(key)
         if len(keys) > 1:
             raise ValueError("a streamed pattern takes at most one key column")
@@ -351,6 +353,26 @@ def repeat_counts(
     )
 
 
+def widest_runs(src: SlicedInput, pattern: Pattern, distinct: str) -> DataFrame:
+    """Per last row of a repeated stage, the longest run that ends there.
+
+    Returns the key columns, ``event_count`` and ``distinct_count``, the number of distinct non-null
+    values of column ``distinct`` in the run. Runs shorter than the stage asks for are listed too. Of rows with
+    equal times only the last one's run is meant, so the others give its numbers as well.
+    """
+    pattern.validate()
+    if not pattern.is_repeat or pattern.bound is None:
+        raise ValueError("widest_runs needs a repeated stage with a bound")
+    _check_input(src, pattern)
+    num, _ = _numbered(src, pattern, False)
+    run = Window.partitionBy(*src.parts).orderBy(T_US).rangeBetween(1 - pattern.bound_us, 0)
+    return num.select(
+        *src.key,
+        F.count("*").over(run).alias("event_count"),
+        F.size(F.collect_set(distinct).over(run)).cast("long").alias("distinct_count"),
+    )
+
+
 def repeat_start_counts(
     df,
     pattern: Pattern,

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sequin.plans import channel, jobs, login, monitoring, payments
+from sequin.plans import channel, jobs, login, monitoring, payments, reports
 from sequin.sources import events, lines, sinks, tracking
 from sequin.sources.events import table_path
 
@@ -55,6 +55,11 @@ def suspicious_activity(spark, data_dir):
     return login.suspicious_activity(_logins(spark, data_dir))
 
 
+def suspicious_activity_by_ip(spark, data_dir):
+    """Internal addresses that follow a successful login from elsewhere, with their number of accounts."""
+    return login.suspicious_activity_by_ip(_logins(spark, data_dir))
+
+
 def brute_force(spark, data_dir):
     """Every run of five or more failed logins of an account within three minutes."""
     return login.brute_force(_logins(spark, data_dir))
@@ -248,6 +253,25 @@ def alert_daily_counts(spark, data_dir):
     return spark.read.parquet(path).select("detector", "day", "match_count", "key_count")
 
 
+def large_payment_login_review(spark, data_dir):
+    """Every payment over 10000 with the account's latest successful login before it."""
+    return reports.large_payment_login_review(_transactions(spark, data_dir), _logins(spark, data_dir))
+
+
+def feed_quality_daily(spark, data_dir):
+    """Rows, distinct records and rejected records per feed and day of arrival."""
+    log = tracking.read_tracking_log(spark, table_path(data_dir, TRACKING))
+    return reports.feed_quality_daily(
+        _logins(spark, data_dir), _transactions(spark, data_dir), _lines(spark, data_dir), log
+    )
+
+
+def tracking_usage_daily(spark, data_dir):
+    """Tracking records per reported day, project and event, and how many came from logged-in users."""
+    log = tracking.read_tracking_log(spark, table_path(data_dir, TRACKING))
+    return reports.tracking_usage_daily(tracking.conform(events.one_per_id(log, "record_id")))
+
+
 def event_record_text(spark, data_dir):
     """Every distinct login and payment in its record's text form."""
     return monitoring.event_record_text(_logins(spark, data_dir), _transactions(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sequin.functions import render
-from sequin.operators.match import SlicedInput, find_matches, repeat_counts, slice_input
+from sequin.operators.match import SlicedInput, find_matches, repeat_counts, repeat_start_counts, slice_input, widest_runs
 from sequin.operators.pattern import Pattern
 from sequin.sources.events import one_per_id
 
@@ -83,6 +83,15 @@ def suspicious_activity(logins, bound: timedelta = SUSPICIOUS_BOUND, prefix: str
     return m.select("user_id", *_ids("login", "internal"), F.col("internal")["ip"].alias("ip"))
 
 
+def suspicious_activity_by_ip(logins, bound: timedelta = SUSPICIOUS_BOUND, prefix: str = INTERNAL_PREFIX) -> DataFrame:
+    """Suspicious activity whose login came from another known address, with the accounts per internal one."""
+    m = find_matches(logins, suspicious_activity_pattern(bound, prefix), key="user_id", payload=["ip"])
+    login_ip, ip = F.col("login")["ip"], F.col("internal")["ip"]
+    moved = m.where(login_ip != ip).select(ip.alias("ip"), "user_id", *_ids("login", "internal"), login_ip.alias("login_ip"))
+    accounts = moved.groupBy("ip").agg(F.count_distinct("user_id").alias("account_count"))
+    return moved.join(accounts, "ip")
+
+
 def brute_force(logins, bound: timedelta = BRUTE_FORCE_BOUND, times: int = BRUTE_FORCE_MIN, slice_width=None) -> DataFrame:
     """Per user, every run of ``times`` or more ``FAIL`` rows (others skipped) within ``bound``."""
     m = find_matches(logins, brute_force_pattern(bound, times), key="user_id", slice_width=slice_width)
@@ -132,14 +141,25 @@ def brute_force_by_ip(
     return m.select("ip", *_ids("first", "last"), "event_count", "user_count")
 
 
-def brute_force_by_ip_counts(logins, **kwargs) -> DataFrame:
-    """Per address with a multi-account brute-force match: count, longest run, most accounts."""
-    m = brute_force_by_ip(logins, **kwargs)
-    return m.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("match_count"),
-        F.max("event_count").alias("longest_run"),
-        F.max("user_count").alias("max_users"),
+def brute_force_by_ip_counts(
+    logins, bound: timedelta = BRUTE_FORCE_BOUND, times: int = BRUTE_FORCE_MIN, slice_width=None
+) -> DataFrame:
+    """Per address with a multi-account brute-force match: count, longest run, most accounts.
+
+    Matches are counted per first row and never listed. The longest run before each last row has the most
+    events and accounts of all that end there.
+    """
+    pattern = brute_force_pattern(bound, times)
+    if not isinstance(logins, SlicedInput):
+        logins = slice_input(_with_user(logins), "ip", horizon=bound, width=slice_width, prefilter=failed())
+    starts = repeat_start_counts(logins, pattern, min_distinct=("user_id", MIN_ACCOUNTS))
+    runs = widest_runs(logins, pattern, "user_id")
+    longest = (
+        runs.where((F.col("event_count") >= times) & (F.col("distinct_count") >= MIN_ACCOUNTS))
+        .groupBy("ip")
+        .agg(F.max("event_count").alias("longest_run"), F.max("distinct_count").alias("max_users"))
     )
+    return starts.groupBy("ip").agg(F.sum("match_count").alias("match_count")).join(longest, "ip")
 
 
 def account_sharing(logins, bound: timedelta = SHARING_BOUND, slice_width=None) -> DataFrame:

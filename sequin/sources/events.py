@@ -7,7 +7,7 @@ rows that share an ``event_id`` are exact copies, so one row per id is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,23 +56,32 @@ def one_per_id(df: DataFrame, id_col: str = "event_id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def login_problem() -> Column:
+    """Why a login row cannot take part in matching; null if it can."""
+    return F.when(F.col("user_id").isNull(), F.lit("null_user_id")).when(F.col("ts").isNull(), F.lit("null_ts"))
+
+
+def transaction_problem() -> Column:
+    """Why a transaction cannot take part in matching; null if it can."""
+    amount = F.col("amount")
+    return (
+        F.when(F.col("user_id").isNull(), F.lit("null_user_id"))
+        .when(amount.isNull(), F.lit("null_amount"))
+        .when(F.isnan(amount), F.lit("nan_amount"))
+    )
+
+
 def login_quarantine(logins: DataFrame) -> DataFrame:
     """Login rows that cannot take part in matching: null ``user_id`` or null ``ts``.
 
     Rows with other status text are not quarantined; they take part without qualifying.
     """
-    reason = F.when(F.col("user_id").isNull(), F.lit("null_user_id")).when(F.col("ts").isNull(), F.lit("null_ts"))
     bad = logins.where(F.col("user_id").isNull() | F.col("ts").isNull())
-    return one_per_id(bad).select("event_id", reason.alias("reason"), "user_id", "ts")
+    return one_per_id(bad).select("event_id", login_problem().alias("reason"), "user_id", "ts")
 
 
 def transaction_quarantine(transactions: DataFrame) -> DataFrame:
     """Transactions that cannot take part: null ``user_id``, null or NaN ``amount``."""
     amount = F.col("amount")
-    reason = (
-        F.when(F.col("user_id").isNull(), F.lit("null_user_id"))
-        .when(amount.isNull(), F.lit("null_amount"))
-        .when(F.isnan(amount), F.lit("nan_amount"))
-    )
     bad = transactions.where(F.col("user_id").isNull() | amount.isNull() | F.isnan(amount))
-    return one_per_id(bad).select("event_id", reason.alias("reason"), "user_id", "amount")
+    return one_per_id(bad).select("event_id", transaction_problem().alias("reason"), "user_id", "amount")

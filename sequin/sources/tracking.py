@@ -80,6 +80,11 @@ def rejects(log: DataFrame) -> DataFrame:
     return _parsed(log).where(~F.col("_is_object")).select("record_id", "received_ts", "payload")
 
 
+def checked(log: DataFrame) -> DataFrame:
+    """Every row as ``record_id``, ``received_ts`` and whether its payload is ``rejected``."""
+    return _parsed(log).select("record_id", "received_ts", (~F.col("_is_object")).alias("rejected"))
+
+
 def record_text(records: DataFrame) -> DataFrame:
     """Each conformed record in the record's own text form."""
     from sequin.functions import texts
