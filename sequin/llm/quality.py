@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are chosen so that they rarely reject good documents.
 
 A document fails the fixed rules when it has few words or repeats itself. Further rules compare
-rates, such as symbols per letter, with cutoffs learned from labelled documents. For each language and
-rule, the strictest cutoff is taken whose share of rejected good documents is proven to stay below
-``risk``: an exact binomial test, corrected for every rule and cutoff tried (Bonferroni).
-Languages with too few labelled documents for any proof keep only the fixed rules.
+rates, such as symbols per letter, with cutoffs learned from labelled documents. Each language goes through
+one fixed sequence of cutoff sets, loosest first: a set tightens one rule by a step, and a rule is
+tightened fully before the next one begins. An exact binomial test must prove that a set rejects less than
+``risk`` of the good documents. The last set before the first failure is taken. As the order is fixed and nothing
+is tried after a failure, every test may use the full ``risk`` and ``doubt``.
+A language with fewer than about 150 good labels allows no proof and keeps only the fixed rules.
 
 A null text has no words, so it fails. A null language is a stratum of its own. Rows that repeat
 an id are judged one by one, and a repeated label counts once.
@@ -25,7 +27,8 @@ MAX_REPEATED_PERCENT = 20
 NO_SYMBOLS = r"[^#*$%&|<>]++"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
-#: Rules with learned cutoffs: the higher the rate, the worse. Every rate lies between 0 and 1.
+#: Rules with learned cutoffs, in the order in which they are tightened: the higher the rate, the worse.
+#: Every rate lies between 0 and 1.
 RATES = {
     "symbol_rate": ("n_symbols", "word_chars"),
     "capital_rate": ("n_capital_words", "n_words"),
@@ -35,6 +38,8 @@ RATES = {
 #: Cutoffs tried: steps of 1 / STEPS from FIRST_STEP on.
 STEPS = 50
 FIRST_STEP = 5
+#: Cutoff sets in which one rule is tightened.
+SETS = STEPS - FIRST_STEP
 #: Share of a language's good documents that all learned cutoffs together may reject, and the
 #: probability that a cutoff breaks this promise.
 RISK = 0.02
@@ -139,21 +144,28 @@ def allowed_rejections(n: Column, risk: float, doubt: float) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.ceil(n * risk)), begun, step)["most"]
 
 
+def rejecting_set(steps: Column) -> Column:
+    """The number of the first cutoff set that rejects a document; one more than there are if none does."""
+    firsts = [
+        F.when(steps[i]["step"] > FIRST_STEP, i * SETS + STEPS + 1 - steps[i]["step"]) for i in range(len(RATES))
+    ]
+    return F.least(*firsts, F.lit(len(RATES) * SETS + 1))
+
+
 def learned_cutoffs(good: DataFrame, risk: float = RISK, doubt: float = DOUBT) -> DataFrame:
     """One row per stratum with its cutoffs, from good documents' ``stratum`` and ``steps``."""
-    seen = good.select("stratum", F.inline("steps")).groupBy("stratum", "rule", "step").count()
-    rule = Window.partitionBy("stratum", "rule")
-    tests = len(RATES) * (STEPS - FIRST_STEP)
-    allowed = allowed_rejections(F.sum("count").over(rule), risk / len(RATES), doubt / tests)
-    return (
-        seen.withColumn("allowed", allowed)
-        .withColumn("reached", F.sum("count").over(rule.orderBy(F.desc("step"))))
-        .where("allowed >= 0 and reached > allowed")
-        .groupBy("stratum", "rule")
-        .agg(F.greatest(F.max("step"), F.lit(FIRST_STEP)).alias("cutoff"))
+    seen = good.select("stratum", rejecting_set(F.col("steps")).alias("set")).groupBy("stratum", "set").count()
+    stratum = Window.partitionBy("stratum")
+    # Every set up to the one before the first failure has passed.
+    passed = (
+        seen.withColumn("allowed", allowed_rejections(F.sum("count").over(stratum), risk, doubt))
+        .withColumn("rejected", F.sum("count").over(stratum.orderBy("set")))
+        .where("allowed >= 0 and rejected > allowed")
         .groupBy("stratum")
-        .agg(*[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(r) for r in RATES])
+        .agg((F.min("set") - 1).alias("passed"))
     )
+    tightened = [F.least(F.greatest(F.col("passed") - i * SETS, F.lit(0)), F.lit(SETS)) for i in range(len(RATES))]
+    return passed.select("stratum", *[(STEPS - t).alias(rule) for rule, t in zip(RATES, tightened)])
 
 
 def judged(

@@ -98,3 +98,21 @@ def test_learned_cutoffs_reject_noise_and_spare_good_documents(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {n for n, _ in good}
     assert quality.good_documents(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_cutoffs_need_only_some_hundred_labels_of_a_language(spark):
+    noise = " ".join(w + "%%%" for w in PROSE.split())
+    good = documents(spark, [(n, f"{PROSE} number {n}") for n in range(150)], lang="de")
+    few = documents(spark, [(n, f"{PROSE} number {n}") for n in range(200, 300)], lang="fr")
+    docs = good.unionByName(few).unionByName(documents(spark, [(500, noise)], lang="de"))
+    labels = docs.where("doc_id < 500").select("doc_id", F.lit(1).alias("quality"))
+    kept = {r.doc_id for r in quality.good_documents(docs, labels).collect()}
+    assert kept == {*range(150), *range(200, 300)}
+
+
+def test_cutoffs_stop_before_the_first_set_that_rejects_too_many(spark):
+    # Of 500 good documents, 4 may be rejected: one has many symbols, six have ever more capitals.
+    steps = [(9, 0, 0, 0), *[(0, 10 + n, 0, 0) for n in range(6)], *[(0, 0, 30, 30)] * 493]
+    rows = [("de", [(rule, s) for rule, s in zip(quality.RATES, row)]) for row in steps]
+    good = spark.createDataFrame(rows, "stratum string, steps array<struct<rule:string,step:int>>")
+    assert [tuple(r) for r in quality.learned_cutoffs(good).collect()] == [("de", 5, 12, 50, 50)]
