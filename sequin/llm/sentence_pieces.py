@@ -1,21 +1,22 @@
-"""SentencePiece encoding and decoding as joins and folds.
+"""SentencePiece encoding and decoding as joins and folds, for BPE models.
 
-Every word's substrings are joined with the vocabulary. The pieces found are the edges of a lattice, and
-a fold over the word's positions keeps the cheapest path to each. A piece costs more the later it
-stands in the vocabulary, so the result is the segmentation into the most common pieces. It
-decodes to the same text, but need not equal the merge order of the model's own encoder.
+Every word's substrings are joined with the vocabulary. A fold over the pieces found starts with single
+characters and keeps merging the two neighbours whose joined piece has the best score, the leftmost
+of equals first. These are the ids that the model's own encoder gives.
 
 Texts are dealt into buckets first. Each bucket solves every different word once and puts the results
 back into its texts, so text is shuffled once and words never are.
 
-Spaces become ``▁``, and one is put before the text. Characters without a piece are spelled in bytes. Words
-longer than 48 characters are cut there. A null text is an empty one and has no pieces.
+Spaces become ``▁``, and one is put before the text. No piece has a space after another character, so words
+can be solved by themselves. Characters without a piece are spelled in bytes. Words may have any length; the
+substrings of long ones are made in blocks. A null text is an empty one and has no pieces.
 """
 
 from __future__ import annotations
 
-import math
+import heapq
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -23,57 +24,78 @@ from sentencepiece import SentencePieceProcessor
 from sequin.llm.columns import bound, stored
 
 SPACE = "▁"
-LONGEST_WORD = 48
-LONGEST_PIECE = 16
-WORD = f"{SPACE}*[^{SPACE}]{{1,{LONGEST_WORD}}}|{SPACE}{{1,{LONGEST_WORD}}}"
-#: Costs more than any path of pieces through one character.
-BYTE_COST = 100.0
+WORD = f"{SPACE}*+[^{SPACE}]++|{SPACE}++"
+#: Starts of substrings made from one row. Longer words go by their digest, which has more characters than this.
+BLOCK = 48
 ONE_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
-    """``piece``, ``id`` and ``cost`` of the vocabulary's ordinary pieces, and ``byte`` for single bytes."""
+    """``piece``, ``id`` and ``score`` of the vocabulary's ordinary pieces, and ``byte`` for single bytes."""
     model = SentencePieceProcessor(model_file=model_file)
     rows = []
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
             rows.append((None, i, None, int(piece[3:5], 16)))
-        elif not (model.is_control(i) or model.is_unknown(i)) and len(piece) <= LONGEST_PIECE:
-            rows.append((piece, i, math.log(i + 2), None))
-    return spark.createDataFrame(rows, "piece string, id int, cost double, byte int")
-
-
-def cheapest_path(word: Column, edges: Column, first_byte: int) -> Column:
-    """Ids of the cheapest path; an edge has ``start``, ``end``, ``id`` and ``cost``."""
-
-    def spelled(at: Column) -> Column:
-        digits = F.hex(F.encode(F.substring(word, at, F.lit(1)), "utf-8"))
-        return F.transform(
-            F.sequence(F.lit(0), (F.length(digits) / 2 - 1).cast("int")),
-            lambda i: F.conv(F.substring(digits, (2 * i + 1).cast("int"), F.lit(2)), 16, 10).cast("int") + first_byte,
-        )
-
-    def extend(paths: Column, end: Column) -> Column:
-        def through(edge: Column) -> Column:
-            path = F.get(paths, edge["start"])
-            return F.struct(
-                (path["cost"] + edge["cost"]).alias("cost"), F.concat(path["ids"], F.array(edge["id"])).alias("ids")
-            )
-
-        last = F.get(paths, end - 1)
-        in_bytes = F.struct((last["cost"] + BYTE_COST).alias("cost"), F.concat(last["ids"], spelled(end)).alias("ids"))
-        best = F.array_min(F.transform(F.filter(edges, lambda e: e["end"] == end), through))
-        return F.concat(paths, F.array(F.coalesce(best, in_bytes)))
-
-    begun = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids")))
-    return F.element_at(F.aggregate(F.sequence(F.lit(1), F.length(word)), begun, extend), -1)["ids"]
+        elif not (model.is_control(i) or model.is_unknown(i)):
+            if SPACE in piece.lstrip(SPACE):
+                raise ValueError(f"piece {i} reaches over the end of a word")
+            rows.append((piece, i, model.get_score(i), None))
+    return spark.createDataFrame(rows, "piece string, id int, score double, byte int")
+
+
+def merged_pieces(edges: list[tuple], first_byte: int) -> list[int]:
+    """Ids of a word from its pieces ``(start, end, id, score, letter)``.
+
+    Every single character is among them; one without a piece has no id but its ``letter``.
+    """
+    known = {(start, end): (i, score, letter) for start, end, i, score, letter in edges}
+    size = max(end for _, end in known)
+    ends, starts = list(range(1, size + 1)), list(range(-1, size))  # of the part that begins or ends at a place
+    heap = []
+
+    def offer(start: int, middle: int, end: int) -> None:
+        piece = known.get((start, end))
+        if piece:
+            heapq.heappush(heap, (-piece[1], start, middle, end))
+
+    for at in range(size - 1):
+        offer(at, at + 1, at + 2)
+    while heap:
+        _, start, middle, end = heapq.heappop(heap)
+        if ends[start] != middle or ends[middle] != end:
+            continue
+        ends[start], starts[end], ends[middle] = end, start, -1
+        if start:
+            offer(starts[start], start, end)
+        if end < size:
+            offer(start, end, ends[end])
+    ids, at = [], 0
+    while at < size:
+        i, _, letter = known[at, ends[at]]
+        ids += [b + first_byte for b in letter.encode()] if i is None else [i]
+        at = ends[at]
+    return ids
+
+
+def _fold(first_byte: int):
+    def run(words: pa.Array) -> pa.Array:
+        edges = words.flatten()
+        edges = list(zip(*(edges.field(k).to_pylist() for k in range(5))))
+        found, at = [], 0
+        for size in words.value_lengths().to_pylist():
+            found.append(merged_pieces(edges[at : at + size], first_byte))
+            at += size
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return F.arrow_udf(run, "array<int>")
 
 
 def encoded_pieces(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids``, the piece ids of each whole text."""
     spark = docs.sparkSession
-    first_byte = pieces.where("byte = 0").first()["id"]
+    first_byte, longest = pieces.agg(F.min(F.when(F.col("byte") == 0, F.col("id"))), F.max(F.length("piece"))).first()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     marked = F.translate(F.coalesce(docs[text], F.lit("")), " ", SPACE)
     dealt = docs.select(
@@ -83,32 +105,42 @@ def encoded_pieces(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", t
     )
     dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(parts))).repartition(parts, "bucket")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    different = dealt.select("bucket", F.explode(F.array_distinct(words)).alias("word")).distinct()
+    name = F.when(F.length("word") <= BLOCK, F.col("word")).otherwise(F.sha2("word", 256)).alias("name")
+    different = dealt.select("bucket", F.explode(F.array_distinct(words)).alias("word")).select("bucket", name, "word")
+    blocks = (
+        different.dropDuplicates(["bucket", "name"])
+        .select("bucket", "name", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(BLOCK))).alias("at"))
+        .select("bucket", "name", "at", F.substring("word", F.col("at") + 1, F.lit(BLOCK + longest - 1)).alias("block"))
+    )
 
-    def substrings(word: Column) -> Column:
+    def substrings(block: Column, at: Column) -> Column:
         def from_start(start: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(LONGEST_PIECE), F.length(word) - start))
+            lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length(block) - start))
             return F.transform(
                 lengths,
                 lambda n: F.struct(
-                    start.alias("start"), (start + n).alias("end"), F.substring(word, start + 1, n).alias("piece")
+                    (at + start).alias("start"),
+                    (at + start + n).alias("end"),
+                    F.substring(block, start + 1, n).alias("piece"),
                 ),
             )
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.length(word) - 1), from_start))
+        starts = F.sequence(F.lit(0), F.least(F.lit(BLOCK), F.length(block)) - 1)
+        return F.flatten(F.transform(starts, from_start))
 
     # The vocabulary has a fixed size, so it can be sent to every executor.
-    vocabulary = F.broadcast(pieces.where("piece is not null").select("piece", "id", "cost"))
+    vocabulary = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))
+    letter = F.when(F.col("id").isNull(), F.col("piece")).alias("letter")
     solved = (
-        different.select("bucket", "word", F.inline(substrings(F.col("word"))))
+        blocks.select("bucket", "name", F.inline(substrings(F.col("block"), F.col("at"))))
         .join(vocabulary, "piece", "left")
-        # One row stays for words without any piece.
-        .where("id is not null or end = 1")
-        .groupBy("bucket", "word")
-        .agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("start", "end", "id", "cost"))).alias("edges"))
-        .select("bucket", "word", cheapest_path(F.col("word"), F.col("edges"), first_byte).alias("ids"))
+        .where("id is not null or end = start + 1")
+        .groupBy("bucket", "name")
+        .agg(F.collect_list(F.struct("start", "end", "id", "score", letter)).alias("edges"))
+        .select("bucket", "name", _fold(first_byte)("edges").alias("ids"))
     )
-    placed = dealt.select("bucket", "row", F.posexplode(words).alias("at", "word")).join(solved, ["bucket", "word"])
+    placed = dealt.select("bucket", "row", F.posexplode(words).alias("at", "word")).select("bucket", "row", "at", name)
+    placed = placed.join(solved, ["bucket", "name"])
     joined = placed.groupBy("bucket", "row").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts"))
     ids = F.flatten(F.transform("parts", lambda p: p["ids"]))
     names = dealt.select("bucket", "row", "doc_id")

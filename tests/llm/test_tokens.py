@@ -88,7 +88,14 @@ def test_sentence_pieces_round_trip(spark):
     assert {r.doc_id: r.text for r in decoded} == {i: t or "" for i, t in texts.items()}
 
 
-def test_cheapest_path_is_the_best_of_all(spark):
-    edges = [(0, 1, 1, 5.0), (1, 2, 2, 5.0), (0, 2, 3, 7.0), (2, 3, 4, 1.0), (1, 3, 5, 1.5)]
-    row = spark.createDataFrame([("abc", edges)], "w string, e array<struct<start:int,end:int,id:int,cost:double>>")
-    assert row.select(sentence_pieces.cheapest_path(F.col("w"), F.col("e"), 3)).first()[0] == [1, 5]
+def test_sentence_pieces_equal_the_library_encoder(spark, sf001):
+    from sentencepiece import SentencePieceProcessor
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("etaoin srhé  \n日😀▁") for _ in range(rng.randint(0, 300))) for _ in range(200)]
+    texts += ["x" * 2000, "internationalization" * 40, " " * 100, "".join(rng.choice("theinar") for _ in range(3000))]
+    texts += [r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("text").collect()]
+    found = sentence_pieces.encoded_pieces(documents(spark, enumerate(texts)), sentence_pieces.piece_table(spark, model))
+    encoder = SentencePieceProcessor(model_file=model)
+    assert {r.doc_id: r.ids for r in found.collect()} == {i: encoder.encode(t or "") for i, t in enumerate(texts)}
