@@ -2,11 +2,11 @@
 
 Passwords and tokens that are assigned, cloud access keys and long hexadecimal strings are always
 reported. Other long strings of mixed letters and digits may be keys, or examples that many
-people copy. The whole corpus tells them apart: each string is counted by the distinct repositories
-and owners that hold it, and only strings that few of them hold are reported, as kind ``lone``.
+people copy. The whole corpus tells them apart: each string is counted by the distinct owners
+that hold it, and by repositories if the documents name them. Only strings that few of them hold are
+reported, as kind ``lone``. How many documents hold a string doesn't matter: an owner may repeat a key.
 
-A null text is an empty one. A null repository or owner is not counted. Repeated rows are scanned
-one by one and count once, as they share their repository.
+A null text is an empty one. A null repository or owner is not counted. Repeated rows are scanned one by one.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def _looks_random(value: Column) -> Column:
 def find_secrets(
     docs: DataFrame,
     text: str = "text",
-    repository: str = "doc_id",
+    repository: str | None = None,
     owner: str = "source",
     carried: list[str] | None = None,
 ) -> DataFrame:
@@ -63,7 +63,7 @@ def find_secrets(
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.struct(*[docs[n] for n in carried or docs.columns]).alias("doc"),
-        docs[repository].alias("repository"),
+        (docs[repository] if repository else F.lit(None)).alias("repository"),
         docs[owner].alias("owner"),
         base_spans(content).alias("base"),
         c.match_spans(content, "lone", 3, RANDOM, _looks_random).alias("candidates"),

@@ -37,6 +37,7 @@ def test_secret_positions(spark):
 
 def test_only_strings_of_few_owners_are_secrets(spark):
     copied = documents(spark, [(n, f"example {KEY} here") for n in range(20)])
+    copied = copied.withColumn("source", F.concat(F.lit("src"), "doc_id"))
     lone = documents(spark, [(99, f"mine {KEY[::-1]} here")])
     found = _listed(secrets.find_secrets(copied.unionByName(lone)))
     assert found[0] == ("", "") and found[99] == ("", "lone:5:28")
@@ -45,6 +46,13 @@ def test_only_strings_of_few_owners_are_secrets(spark):
     assert clean[0].text == f"example {KEY} here"
 
 
+def test_a_key_that_one_owner_repeats_is_a_secret(spark):
+    docs = documents(spark, [(n, f"mine {KEY} here {n}") for n in range(20)])
+    assert {r.text for r in secrets.without_secrets(docs).collect()} == {f"mine [secret] here {n}" for n in range(20)}
+    # Where repositories are known, a string in many of them is an example.
+    assert {s for _, s in _listed(secrets.find_secrets(docs, repository="doc_id")).values()} == {""}
+
+
 def test_personal_data(spark):
     texts = {
         1: "a@b.c%x@d.e.f 1.2.3.4.5.6.7.8 999.1.1.1 x 4111 1111 1111 1111 y 4111-1111-1111-1112 z +1 (555) 555-1234.",
