@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sequin.sources.sinks import new_output_dir, work_root
@@ -43,6 +43,18 @@ def small(df: DataFrame, most: int = 10_000) -> DataFrame:
     return F.broadcast(done) if done.count() <= most else done
 
 
+def with_file_rows(table: DataFrame) -> DataFrame:
+    """A Parquet table with ``row``: a number for each row, made of its file and its place there.
+
+    It is the same in every read, in whatever splits Spark reads the files.
+    """
+    files = table.select(F.col("_metadata.file_path").alias("_file")).distinct()
+    numbers = small(files.withColumn("_number", F.row_number().over(Window.orderBy("_file"))), 100_000)
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    row = F.shiftleft(F.col("_number").cast("long"), 40) + F.col("_index")
+    return placed.join(numbers, "_file").withColumn("row", row).drop("_file", "_number", "_index")
+
+
 def match_spans(
     text: Column, kind: str, rank: int, pattern: str, keep: Callable[[Column], Column] | None = None
 ) -> Column:

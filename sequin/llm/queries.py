@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sequin.llm import exact_dedup, language, packing, personal_data, quality, repeated_text, secrets, sentence_pieces, simhash, token_files
-from sequin.llm.columns import count_kind, listed
+from sequin.llm.columns import count_kind, listed, with_file_rows
 from sequin.llm.tokens import vocabulary
 from sequin.sources.sinks import new_output_dir
 
@@ -98,7 +98,7 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 200 bytes or more that also occur elsewhere."""
-    return repeated_text.without_repeats(documents(spark, data_dir)).select(
+    return repeated_text.without_repeats(with_file_rows(documents(spark, data_dir)), row="row").select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),

@@ -14,7 +14,7 @@ its different windows as a sorted run of digests. The runs are cut at fixed boun
 range is merged by itself, again by binary search, to find windows that several shards hold.
 
 A null text is an empty one. Rows may repeat; they count as separate documents. The documents are
-read several times and must come in the same order each time, as those of a stored table do.
+read several times, so each row needs a number that stays the same.
 """
 
 from __future__ import annotations
@@ -287,10 +287,19 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's ``n_bytes``, the removed ``spans`` of bytes, and the bytes ``kept``."""
+def without_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None
+) -> DataFrame:
+    """Each document's ``n_bytes``, the removed ``spans`` of bytes, and the bytes ``kept``.
+
+    ``row`` names a column of different longs that are the same in every read, such as
+    ``with_file_rows`` adds. Without it the texts are numbered and stored first.
+    """
     content = F.coalesce(docs[text], F.lit("")).alias("text")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), docs[doc_id].alias("doc_id"), content)
+    number = docs[row] if row else F.monotonically_increasing_id()
+    texts = docs.select(number.alias("row"), docs[doc_id].alias("doc_id"), content)
+    if row is None:
+        texts = stored(texts, "numbered-texts")
     runs = stored(_stretches(texts.select("row", "text")), "text-anchors")
     repeated = (
         runs.groupBy("anchor")

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from corpus import ODD, PROSE, documents
 
-from sequin.llm import exact_dedup, queries, repeated_text, simhash
+from sequin.llm import columns, exact_dedup, queries, repeated_text, simhash
 
 
 def _key(row):
@@ -109,3 +109,25 @@ def test_repeated_passages_are_removed(spark, monkeypatch, crowd):
     expected = _plain_removal([(t or "").encode() for t in texts])
     assert {r.doc_id: bytes(r.kept) for r in found} == dict(enumerate(expected))
     assert repeated_text.without_repeats(documents(spark, [(1, None)]).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_passages_are_cut_from_their_own_documents_in_any_splits(spark, tmp_path, numbered):
+    passage = " ".join(hashlib.sha256(bytes([n])).hexdigest() for n in range(5))
+    ends = "ghijklmnopqr"
+    texts = [end + passage * (n % 2) + end for n, end in enumerate(ends)]
+    documents(spark, enumerate(texts)).repartition(6).write.parquet(f"{tmp_path}/documents.parquet")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "64k")
+        docs = queries.documents(spark, str(tmp_path))
+        found = repeated_text.without_repeats(columns.with_file_rows(docs), row="row") if numbered else repeated_text.without_repeats(docs)
+        # The rest is planned later, with other splits.
+        spark.conf.set(size, "1g")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        kept = {r.doc_id: bytes(r.kept).decode() for r in found.collect()}
+    finally:
+        spark.conf.set(size, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert kept == {n: end + end for n, end in enumerate(ends)}
