@@ -85,10 +85,15 @@ def near_groups(
 
 
 def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
-    """``docs`` with the document that names its group; rows that repeat an id, or have none, count as one."""
-    groups = near_groups(docs, doc_id, text, **options)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, docs[doc_id].eqNullSafe(kept["_id"]), "left_semi").dropDuplicates([doc_id])
+    """``docs`` with one row of each group: the one with the smallest id, then the smallest text digest.
+
+    Rows without an id rank last. Ids need not be unique, as id and text together name a row.
+    """
+    digest = F.sha2(F.coalesce(docs[text], F.lit("")), 256)
+    keyed = docs.withColumn("_row", F.struct(docs[doc_id].isNull().alias("no_id"), docs[doc_id].alias("id"), digest.alias("digest")))
+    kept = near_groups(keyed, "_row", text, **options).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
+    # The last step only thins out rows that repeat both id and text.
+    return keyed.join(kept, keyed["_row"] == kept["_kept"], "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

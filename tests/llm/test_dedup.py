@@ -87,6 +87,16 @@ def test_near_groups_handle_odd_rows(spark):
     assert simhash.without_near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_dedup_keeps_one_row_of_each_group(spark):
+    other = " ".join(hashlib.sha256(bytes([n])).hexdigest()[:9] for n in range(40))
+    third = " ".join(reversed(other.split()))
+    rows = [(None, PROSE), (None, other), (1, third), (1, other), (2, third + " "), (3, other.upper()), (1, third)]
+    docs = documents(spark, rows)
+    kept = simhash.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, PROSE), (1, third), (1, other)])
+
+
 def _plain_removal(texts, width=200):
     windows = Counter(t[i : i + width] for t in texts for i in range(len(t) - width + 1))
     kept = []
