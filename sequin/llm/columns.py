@@ -12,10 +12,10 @@ from sequin.sources.sinks import new_output_dir, work_root
 #: Words are separated by the six blank characters of ASCII.
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
-SPAN = "struct<start:int,end:int,rank:int,kind:string,value:string,before:string>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string,before:string>"
 #: Matches folded at a time; keeps the copying of growing arrays small in texts with many matches.
 BLOCK = 512
-#: Characters kept of what precedes a match.
+#: Characters that mostly hold the two words before a match; if they don't, all up to the last match are kept.
 BEFORE = 40
 
 
@@ -74,11 +74,11 @@ def match_spans(
                 span = F.array(
                     F.struct(
                         start.alias("start"),
-                        end.alias("end"),
                         F.lit(rank).alias("rank"),
+                        end.alias("end"),
                         F.lit(kind).alias("kind"),
                         value.alias("value"),
-                        F.right(piece, F.lit(BEFORE)).alias("before"),
+                        two_words_before(piece).alias("before"),
                     )
                 )
                 spans = F.concat(acc["spans"], span)
@@ -105,6 +105,12 @@ def match_spans(
     return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
+def two_words_before(piece: Column) -> Column:
+    """The end of ``piece``, with its last two words whole."""
+    last = F.right(piece, F.lit(BEFORE))
+    return F.when(last.rlike(r"\s\S+\s+\S+\s*$"), last).otherwise(piece)
+
+
 def no_spans() -> Column:
     return F.array().cast(f"array<{SPAN}>")
 

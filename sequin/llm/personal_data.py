@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card and phone numbers are always reported. They
 seeds of a search for other identifiers, such as customer or passport numbers. The two words before a
 seed are a pattern. A pattern is trusted if it precedes several known values and hardly any unknown
 ones, and an unknown value is believed if the trusted patterns before it make it likely. Believed
-values then help to judge more patterns, for a few rounds. They are reported as kind ``found``.
+values then help to judge more patterns, until nothing new is found. They are reported as kind ``found``.
 
 A null text is an empty one. Repeated rows and copied passages support a pattern only once, since
 distinct values are counted.
@@ -28,7 +28,6 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IDENTIFIER = r"[A-Z]{0,4}[0-9](?:[-/.]?[A-Z0-9]){5,}+"
 
-ROUNDS = 3
 MIN_KNOWN = 3
 MIN_TRUST = 0.8
 MIN_BELIEF = 0.8
@@ -104,7 +103,7 @@ def believed(edges: DataFrame) -> DataFrame:
     edges = c.checkpointed(edges)
     unknown = edges.where("not known")
     found = c.checkpointed(unknown.select("value").limit(0))
-    for _ in range(ROUNDS):
+    while True:
         now = edges.join(found.withColumn("new", F.lit(True)), "value", "left")
         sure = F.col("known") | F.col("new").isNotNull()
         trusted = (
@@ -120,7 +119,7 @@ def believed(edges: DataFrame) -> DataFrame:
             .agg(F.sum("doubt").alias("doubt"))
             .where(F.exp("doubt") <= 1 - MIN_BELIEF)
         )
+        # More known values never make a pattern or a value less credible, so the set only grows.
         before, found = found.count(), c.checkpointed(likely.select("value"))
         if found.count() == before:
-            break
-    return found
+            return found

@@ -13,9 +13,12 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 END_ID = 1
-#: Characters encoded at a time, and words remembered before the older half is forgotten.
+#: Characters encoded at a time.
 BATCH_CHARS = 1_000_000
-REMEMBERED = 1_000_000
+#: Bytes of memory for words and their ids; beyond that, all are forgotten.
+REMEMBERED_BYTES = 160_000_000
+#: What Python takes for an entry beside its characters and ids.
+ENTRY_BYTES = 150
 #: A blank before a space that isn't followed by a word; such blanks may form one token together.
 JOINED_BLANKS = re.compile(r"\s (?:\s|\Z)")
 
@@ -30,36 +33,40 @@ class TextEncoder:
     """Encodes texts as little-endian 32-bit ids.
 
     These vocabularies never join characters across a space that starts a word. So words are
-    encoded one by one, and each is encoded only once while it is remembered.
+    encoded one by one, and each is encoded only once while it is remembered. A text that spells out one of the
+    vocabulary's special tokens is encoded as a whole, so it gets that token's id.
     """
 
     def __init__(self, vocabulary_text: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary_text)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
 
+    def _whole(self, text: str) -> bool:
+        return any(token in text for token in self.special) or bool(JOINED_BLANKS.search(text))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = {}, 0
+        known = self.known
         firsts, rests, new = [], [], set()
         for text in texts:
-            first, *words = [text] if JOINED_BLANKS.search(text) else text.split(" ")
+            first, *words = [text] if self._whole(text) else text.split(" ")
             found = list(map(known.get, words))
             unknown = list(compress(words, map(is_, found, repeat(None))))
             new.update(unknown)
             firsts.append(first)
             rests.append((found, unknown))
-        for word in new & older.keys():
-            known[word] = older[word]
-        missing = [w for w in new if w not in known]
-        known.update(zip(missing, self._plain([" " + w for w in missing])))
+        missing = list(new)
+        encoded_words = self._plain([" " + w for w in missing])
+        known.update(zip(missing, encoded_words))
+        self.size += ENTRY_BYTES * len(missing) + sum(map(len, missing)) + sum(map(len, encoded_words))
         out = []
         for start, (found, unknown) in zip(self._plain(firsts), rests):
             filled = map(known.__getitem__, unknown)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from corpus import ODD, PROSE, documents
@@ -71,6 +72,40 @@ def test_words_before_known_data_reveal_other_identifiers(spark):
     assert found[50][1] == "found:18:28" and found[51][1] == ""
 
 
+def _plain_personal_data(text):
+    """Matches of plain patterns, by start and then by kind."""
+    digits = lambda v: [int(d) for d in re.sub("[^0-9]", "", v)]
+    luhn = lambda d: sum(x if k % 2 == 0 else 2 * x - 9 * (x > 4) for k, x in enumerate(reversed(d))) % 10 == 0
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    ]
+    found = [(m.start(), k, m.end()) for k, (_, p, keep) in enumerate(kinds) for m in re.finditer(p, text) if keep(m[0])]
+    return ",".join(f"{kinds[k][0]}:{a}:{b}" for a, k, b in sorted(found))
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    rng = random.Random(11)
+    parts = ["1.2.3.4", "@x.com", "+1 (555) 555-1234", "4111 1111 1111 1111", "4111-1111", "a.b", " ", "é", "😀", ".", "-", "256.1", "0", "\n"]
+    texts = ["1.2.3.4@x.com", "+14111111111111111@a.b", *("".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(400))]
+    found = _listed(personal_data.find_personal_data(documents(spark, enumerate(texts))))
+    assert {i: f[0] for i, f in found.items()} == {i: _plain_personal_data(t) for i, t in enumerate(texts)}
+
+
+def test_each_round_may_reveal_the_pattern_of_the_next(spark):
+    # Each step's 20 values follow ten patterns, and each of these also two values of the next step.
+    edges = [
+        (f"p{step}-{p}", value, step == 0 and value.startswith("v0-"))
+        for step in range(6)
+        for p in range(10)
+        for value in [*(f"v{step}-{i}" for i in range(20)), f"v{step + 1}-{2 * p}", f"v{step + 1}-{2 * p + 1}"]
+    ]
+    found = personal_data.believed(spark.createDataFrame(edges, "pattern string, value string, known boolean"))
+    assert {r.value for r in found.collect()} == {f"v{step}-{i}" for step in range(1, 7) for i in range(20)}
+
+
 def _plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]

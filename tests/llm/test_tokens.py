@@ -26,6 +26,23 @@ def test_words_encode_like_whole_texts(name):
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_special_tokens_get_their_ids(name):
+    plain = Tokenizer.from_str(tokens.vocabulary(name))
+    special = [t.content for t in plain.get_added_tokens_decoder().values()]
+    texts = [text for t in special for text in (t, f"{t}a b", f"a {t} b", f"a b{t}", f"a  {t}{t}", t[:-1], f"é {t.upper()}")]
+    found = tokens.TextEncoder(tokens.vocabulary(name)).encode(texts)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 500)
+    encoder = tokens.TextEncoder(tokens.vocabulary(FILES[0]))
+    texts = [f"a b{k} c{k % 3} a" for k in range(20)]
+    assert [encoder.encode([t])[0] for t in texts] == tokens.TextEncoder(tokens.vocabulary(FILES[0])).encode(texts)
+    assert len(encoder.known) < 20
+
+
 def _ids(name):
     plain = Tokenizer.from_str(tokens.vocabulary(name))
     return sorted((i is not None, i or 0, [*plain.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in ODD)
