@@ -34,8 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with the secrets in their texts masked."""
-    return without_secrets(docs)
+    """All documents, with the secrets in their texts masked.
+
+    Who holds a string is counted over all stored documents: of an example that many owners copied, just one copy is left.
+    """
+    return without_secrets(docs, corpus=queries.documents(spark, data_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

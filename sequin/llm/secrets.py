@@ -48,40 +48,53 @@ def _looks_random(value: Column) -> Column:
     return (digits >= 4) & (digits <= F.length(value) - 4) & (kinds >= 10)
 
 
+def _scanned(docs: DataFrame, text: str, repository: str | None, owner: str, *kept: Column) -> DataFrame:
+    content = F.coalesce(docs[text], F.lit(""))
+    return docs.select(
+        *kept,
+        (docs[repository] if repository else F.lit(None)).alias("repository"),
+        docs[owner].alias("owner"),
+        base_spans(content).alias("base"),
+        c.match_spans(content, "lone", 3, RANDOM, _looks_random).alias("candidates"),
+    ).withColumn("candidates", c.apart(F.col("candidates"), F.col("base")))
+
+
 def find_secrets(
     docs: DataFrame,
     text: str = "text",
     repository: str | None = None,
     owner: str = "source",
     carried: list[str] | None = None,
+    corpus: DataFrame | None = None,
 ) -> DataFrame:
     """Each document as ``doc`` with its ``base`` spans and all ``spans``.
 
-    ``doc`` holds the ``carried`` columns, all by default.
+    ``doc`` holds the ``carried`` columns, all by default. Owners are counted over ``corpus``, a table with the same
+    columns; by default over ``docs``. Give the whole corpus if copies were removed from ``docs``, since a removed copy may
+    be all that shows a string to be an example.
     """
-    content = F.coalesce(docs[text], F.lit(""))
-    scanned = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.struct(*[docs[n] for n in carried or docs.columns]).alias("doc"),
-        (docs[repository] if repository else F.lit(None)).alias("repository"),
-        docs[owner].alias("owner"),
-        base_spans(content).alias("base"),
-        c.match_spans(content, "lone", 3, RANDOM, _looks_random).alias("candidates"),
-    ).withColumn("candidates", c.apart(F.col("candidates"), F.col("base")))
+    doc = F.struct(*[docs[n] for n in carried or docs.columns]).alias("doc")
+    scanned = _scanned(docs, text, repository, owner, F.monotonically_increasing_id().alias("row"), doc)
     rows = c.stored(scanned, "secrets")
-    strings = rows.select("row", "repository", "owner", F.explode("candidates").alias("span")).withColumn(
-        "hash", F.sha2("span.value", 256)
-    )
-    held = strings.groupBy("hash").agg(
+    hashed = lambda df: df.withColumn("hash", F.sha2("span.value", 256))
+    strings = hashed(rows.select("row", "repository", "owner", F.explode("candidates").alias("span")))
+    counted = strings
+    if corpus is not None:
+        everywhere = _scanned(corpus, text, repository, owner)
+        counted = hashed(everywhere.select("repository", "owner", F.explode("candidates").alias("span")))
+    held = counted.groupBy("hash").agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
     )
     lone = held.where((F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES))
     return c.with_found(rows, strings.join(lone, "hash").select("row", "span")).select("doc", "base", "spans")
 
 
-def without_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars", **names: str) -> DataFrame:
-    """``docs`` with every secret in their texts masked and the lengths of changed texts renewed."""
-    found = find_secrets(docs, text, **names)
+def without_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars", **options) -> DataFrame:
+    """``docs`` with every secret in their texts masked and the lengths of changed texts renewed.
+
+    The ``options`` are those of :func:`find_secrets`.
+    """
+    found = find_secrets(docs, text, **options)
     changed = F.size("spans") > 0
     columns = {name: F.col("doc")[name] for name in docs.columns}
     columns[text] = F.when(changed, c.masked(columns[text], F.col("spans"), MASK)).otherwise(columns[text])
