@@ -353,6 +353,31 @@ def repeat_counts(
     )
 
 
+def counts_by_bound(src: SlicedInput, pattern: Pattern, bounds: list) -> DataFrame:
+    """Per key (and slice): an array of how many matches ``pattern`` has with each of ``bounds`` in place of its own.
+
+    All bounds are evaluated in one pass over rows sorted once. A chain's stages don't depend on the bound, so each
+    match counts for every bound that it stays below. Runs of a repeated stage are counted per last row and never listed.
+    """
+    widest = max(bounds)
+    if src.horizon is not None and widest > src.horizon:
+        raise ValueError("the shared input was sliced for a shorter bound")
+    pattern = pattern.within(widest)
+    limits = [_us(b) for b in bounds]
+    if not pattern.is_repeat:
+        span = F.unix_micros("end_ts") - F.unix_micros("start_ts")
+        counts = [F.count_if(span < limit) for limit in limits]
+        return _chain(src, pattern, []).groupBy(*src.key).agg(F.array(*counts).alias("counts"))
+    num, _ = _numbered(src, pattern, False)
+    ordered = Window.partitionBy(*src.parts).orderBy(T_US)
+    older = [F.max("_rn").over(ordered.rangeBetween(Window.unboundedPreceding, -limit)) for limit in limits]
+    homes = F.sum(F.col(HOME).cast("long")).over(Window.partitionBy(*src.parts))
+    num = num.select(*src.key, "_rn", homes.alias("_homes"), *[o.alias(f"_o{i}") for i, o in enumerate(older)])
+    last_start = F.least(F.col("_rn") - F.lit(pattern.min_repeats - 1), F.col("_homes"))
+    found = [F.greatest(last_start - F.coalesce(f"_o{i}", F.lit(0)), F.lit(0)) for i in range(len(limits))]
+    return num.groupBy(*src.key).agg(F.array(*[F.sum(f).cast("long") for f in found]).alias("counts"))
+
+
 def widest_runs(src: SlicedInput, pattern: Pattern, distinct: str) -> DataFrame:
     """Per last row of a repeated stage, the longest run that ends there.
 
@@ -384,8 +409,8 @@ def repeat_start_counts(
 ) -> DataFrame:
     """Per first row of a repeated stage: how many matches start there, without listing.
 
-    Returns the key columns, ``start_ts`` and ``match_count`` (rows with at least one
-    match).  From first row ``i`` (numbered ``rn``), the last row a match can reach is
+    Returns the key columns, ``start_ts``, ``end_ts`` (of the longest match) and ``match_count``
+    (rows with at least one match).  From first row ``i`` (numbered ``rn``), the last row a match can reach is
     the one before the first row at least one bound later -- a growing range frame over
     the descending order -- so ``e - rn - n + 2`` matches start at ``i``.
 
@@ -406,8 +431,11 @@ def repeat_start_counts(
     num, w = _numbered(src, pattern, prefiltered)
     beyond = Window.partitionBy(*src.parts).orderBy(F.col(T_US).desc()).rangeBetween(Window.unboundedPreceding, -bound_us)
     whole = Window.partitionBy(*src.parts)
-    num = num.withColumn("_beyond", F.min("_rn").over(beyond)).withColumn("_size", F.max("_rn").over(whole))
-    reach = F.coalesce(F.col("_beyond") - 1, F.col("_size"))
+    time = F.col(src.time_col)
+    num = num.withColumn("_row", F.struct("_rn", F.lag(time).over(w).alias("before"))).withColumn("_own", F.struct("_rn", time.alias("at")))
+    num = num.withColumn("_beyond", F.min("_row").over(beyond)).withColumn("_last", F.max("_own").over(whole))
+    reach = F.coalesce(F.col("_beyond._rn") - 1, F.col("_last._rn"))
+    end = F.when(F.col("_beyond").isNull(), F.col("_last.at")).otherwise(F.col("_beyond.before"))
     first_end = F.col("_rn") + F.lit(n - 1)
     if min_distinct is not None:
         col, at_least = min_distinct
@@ -419,5 +447,5 @@ def repeat_start_counts(
         num = num.withColumn("_run_end", run_end)
         first_end = F.greatest(first_end, F.col("_run_end") + 1)
     count = F.greatest(reach - first_end + 1, F.lit(0))
-    out = num.where(F.col(HOME)).select(*src.key, F.col(src.time_col).alias("start_ts"), count.cast("long").alias("match_count"))
+    out = num.where(F.col(HOME)).select(*src.key, F.col(src.time_col).alias("start_ts"), end.alias("end_ts"), count.cast("long").alias("match_count"))
     return out.where(F.col("match_count") > 0)

@@ -253,6 +253,21 @@ def alert_daily_counts(spark, data_dir):
     return spark.read.parquet(path).select("detector", "day", "match_count", "key_count")
 
 
+def account_incidents(spark, data_dir):
+    """Overlapping alerts of all login and payment detectors, merged into one incident per account and period."""
+    return monitoring.account_incidents(_logins(spark, data_dir), _transactions(spark, data_dir))
+
+
+def detector_window_comparison(spark, data_dir):
+    """Matches and accounts of each detector with windows from half a minute to a day."""
+    return monitoring.detector_window_comparison(_logins(spark, data_dir), _transactions(spark, data_dir))
+
+
+def live_alert_reconciliation(spark, data_dir):
+    """Alerts that late logins made the live monitor miss or raise wrongly."""
+    return monitoring.live_alert_reconciliation(_logins(spark, data_dir))
+
+
 def large_payment_login_review(spark, data_dir):
     """Every payment over 10000 with the account's latest successful login before it."""
     return reports.large_payment_login_review(_transactions(spark, data_dir), _logins(spark, data_dir))

@@ -10,6 +10,7 @@ once; keys compare as exact text; a status qualifies only as exactly ``FAIL`` or
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def consecutive_failures_pattern(bound: timedelta = CONSECUTIVE_BOUND) -> Patter
 
 
 def suspicious_activity_pattern(bound: timedelta = SUSPICIOUS_BOUND, prefix: str = INTERNAL_PREFIX) -> Pattern:
-    return Pattern.begin("login", succeeded()).followed_by("internal", F.col("ip").startswith(prefix)).within(bound)
+    return Pattern.begin("login", succeeded()).followed_by("suspicious", F.col("ip").startswith(prefix)).within(bound)
 
 
 def brute_force_pattern(bound: timedelta = BRUTE_FORCE_BOUND, times: int = BRUTE_FORCE_MIN) -> Pattern:
@@ -55,7 +56,7 @@ def brute_force_pattern(bound: timedelta = BRUTE_FORCE_BOUND, times: int = BRUTE
 
 
 def account_sharing_pattern(bound: timedelta = SHARING_BOUND) -> Pattern:
-    return Pattern.begin("first", succeeded()).followed_by("second", succeeded()).within(bound)
+    return Pattern.begin("first_login", succeeded()).followed_by("second_login", succeeded()).within(bound)
 
 
 def failures_then_success_pattern(bound: timedelta = TAKEOVER_BOUND) -> Pattern:
@@ -80,14 +81,14 @@ def consecutive_failures(logins, bound: timedelta = CONSECUTIVE_BOUND, slice_wid
 def suspicious_activity(logins, bound: timedelta = SUSPICIOUS_BOUND, prefix: str = INTERNAL_PREFIX, slice_width=None) -> DataFrame:
     """Per user, a ``SUCCESS`` then the first later row (any status) whose ip starts with ``prefix``."""
     m = find_matches(logins, suspicious_activity_pattern(bound, prefix), key="user_id", payload=["ip"], slice_width=slice_width)
-    return m.select("user_id", *_ids("login", "internal"), F.col("internal")["ip"].alias("ip"))
+    return m.select("user_id", *_ids("login", "suspicious"), F.col("suspicious")["ip"].alias("ip"))
 
 
 def suspicious_activity_by_ip(logins, bound: timedelta = SUSPICIOUS_BOUND, prefix: str = INTERNAL_PREFIX) -> DataFrame:
     """Suspicious activity whose login came from another known address, with the accounts per internal one."""
     m = find_matches(logins, suspicious_activity_pattern(bound, prefix), key="user_id", payload=["ip"])
-    login_ip, ip = F.col("login")["ip"], F.col("internal")["ip"]
-    moved = m.where(login_ip != ip).select(ip.alias("ip"), "user_id", *_ids("login", "internal"), login_ip.alias("login_ip"))
+    login_ip, ip = F.col("login")["ip"], F.col("suspicious")["ip"]
+    moved = m.where(login_ip != ip).select(ip.alias("ip"), "user_id", *_ids("login", "suspicious"), login_ip.alias("login_ip"))
     accounts = moved.groupBy("ip").agg(F.count_distinct("user_id").alias("account_count"))
     return moved.join(accounts, "ip")
 
@@ -167,9 +168,9 @@ def account_sharing(logins, bound: timedelta = SHARING_BOUND, slice_width=None)
     m = find_matches(logins, account_sharing_pattern(bound), key="user_id", payload=["ip"], slice_width=slice_width)
     return m.select(
         "user_id",
-        *_ids("first", "second"),
-        F.col("first")["ip"].alias("first_ip"),
-        F.col("second")["ip"].alias("last_ip"),
+        *_ids("first_login", "second_login"),
+        F.col("first_login")["ip"].alias("first_ip"),
+        F.col("second_login")["ip"].alias("last_ip"),
     )
 
 
@@ -197,6 +198,32 @@ def failures_then_success(logins, bound: timedelta = TAKEOVER_BOUND, slice_width
     return m.select("user_id", *_ids("fail", "success"), F.col("success")["ip"].alias("success_ip"))
 
 
+def evidence_patterns() -> dict:
+    """The detectors whose matches are reported with the logins behind them, by name."""
+    return {
+        "consecutive_failures": consecutive_failures_pattern(),
+        "suspicious_activity": suspicious_activity_pattern(),
+        "brute_force": brute_force_pattern(),
+        "account_sharing": account_sharing_pattern(),
+    }
+
+
+def match_stages(logins) -> DataFrame:
+    """Per match and stage of the evidence detectors, the ids and addresses of its logins in order."""
+    parts = []
+    for name, pattern in evidence_patterns().items():
+        m = find_matches(logins, pattern, key="user_id", payload=["ip"], members=pattern.is_repeat)
+        first, last = ("first", "last") if pattern.is_repeat else (pattern.names[0], pattern.names[-1])
+        events = [F.col(s) if pattern.is_repeat else F.array(s) for s in pattern.names]
+        stages = [
+            F.struct(F.lit(s).alias("stage"), e["event_id"].alias("event_ids"), e["ip"].alias("ips"))
+            for s, e in zip(pattern.names, events)
+        ]
+        ids = [F.col(first)["event_id"].alias("first_event_id"), F.col(last)["event_id"].alias("last_event_id")]
+        parts.append(m.select(F.lit(name).alias("detector"), "user_id", *ids, F.inline(F.array(*stages))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def successful_logins(logins: DataFrame) -> DataFrame:
     """Every distinct successful login with a time, and its audit line (null user allowed)."""
     ok = one_per_id(logins.where(succeeded() & F.col("ts").isNotNull()))
@@ -236,6 +263,12 @@ SUITE = [
 SUITE_HORIZON = max(CONSECUTIVE_BOUND, SUSPICIOUS_BOUND, BRUTE_FORCE_BOUND, SHARING_BOUND)
 
 
+def shared_user_input(logins: DataFrame, horizon: timedelta = SUITE_HORIZON) -> SlicedInput:
+    """One partitioned input for all detectors by user with bounds up to ``horizon``."""
+    by_user = slice_input(logins.select("event_id", "user_id", "status", "ts", "ip"), "user_id", horizon=horizon)
+    return SlicedInput(by_user.df.repartition(*by_user.parts), *_fields(by_user))
+
+
 def shared_login_inputs(logins: DataFrame) -> tuple:
     """Two partitioned inputs serving every login detector: by user, and by address.
 
@@ -245,11 +278,10 @@ def shared_login_inputs(logins: DataFrame) -> tuple:
     detectors add no further exchange.
     """
     logins = logins.select("event_id", "user_id", "status", "ts", "ip")
-    by_user = slice_input(logins, "user_id", horizon=SUITE_HORIZON)
+    by_user = shared_user_input(logins)
     by_ip = slice_input(
         logins.where(F.col("user_id").isNotNull()), "ip", horizon=BRUTE_FORCE_BOUND, prefilter=failed()
     )
-    by_user = SlicedInput(by_user.df.repartition(*by_user.parts), *_fields(by_user))
     by_ip = SlicedInput(by_ip.df.repartition(*by_ip.parts), *_fields(by_ip))
     return by_user, by_ip
 

@@ -135,14 +135,15 @@ def high_frequency_notices(transactions, bound: timedelta = FREQUENT_BOUND, slic
     return m.select("user_id", "first_event_id", "last_event_id", line.alias("line"))
 
 
-def shared_payment_input(transactions: DataFrame) -> SlicedInput:
+def shared_payment_input(
+    transactions: DataFrame, horizon: timedelta = max(LARGE_BOUND, QUICK_BOUND, FREQUENT_BOUND)
+) -> SlicedInput:
     """One partitioned input for all three payment patterns.
 
     Only rows above the lowest threshold can take part in any of them, so only those
     are shuffled; each pattern applies its own threshold on top.
     """
     lowest = min(LARGE_AMOUNT, QUICK_AMOUNT, FREQUENT_AMOUNT)
-    horizon = max(LARGE_BOUND, QUICK_BOUND, FREQUENT_BOUND)
     rows = _keyed(transactions).select("event_id", "user_id", "amount", "ts")
     s = slice_input(rows, "user_id", horizon=horizon, prefilter=above(lowest))
     return SlicedInput(s.df.repartition(*s.parts), s.key, s.time_col, s.order_col, s.horizon, s.width)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sequin.functions import render
-from sequin.plans import channel
+from sequin.plans import channel, login
 from sequin.sources import events, lines, tracking
 from sequin.streaming import lateness
 from sequin.streaming.state import ALL, KEY, KIND, OUTPUT_SCHEMA, STATE_SCHEMA, T_US, make_state_function
@@ -152,9 +152,12 @@ def start_login_tagging(
     delay: timedelta = lateness.LOGIN_DELAY,
     max_files: int | None = 1,
     available_now: bool = True,
+    successes: str | None = None,
 ) -> StreamingQuery:
     """Tag every login row with its arrival-order watermark and lateness.
 
+    With ``successes``, each micro-batch also appends the audit lines of its successful logins there, however late they are.
+
     Copies of an ``event_id`` are dropped on arrival (they share their arrival time).
     ``late``/``watermark_ts`` use rows with a known account and time; ``all_late`` /
     ``all_watermark_ts`` use every row with a known time (for unkeyed matching).
@@ -164,6 +167,8 @@ def start_login_tagging(
     def tag(batch: DataFrame, batch_id: int) -> None:
         rows = _first_copies(batch, batch_id, f"{progress}-ids", "event_id", "ingest_ts")
         try:
+            if successes is not None:
+                _publish_batch(spark, login.successful_logins(rows), successes, batch_id)
             _tag(rows, batch_id)
         finally:
             rows.unpersist()
@@ -325,15 +330,10 @@ def read_login_tags(spark: SparkSession, tagged: str) -> DataFrame:
     return spark.read.schema(TAGGED_SCHEMA).parquet(tagged)
 
 
-def success_lines(tags: DataFrame) -> DataFrame:
-    """Audit lines of successful logins, late rows included (taken before matching)."""
-    ok = tags.where((F.col("status") == "SUCCESS") & F.col("ts").isNotNull())
-    return ok.select(
-        F.lit("success").alias("kind"),
-        "event_id",
-        "user_id",
-        render.login_success_line(F.col("user_id"), F.col("ts")).alias("line"),
-    )
+def read_success_lines(spark: SparkSession, successes: str) -> DataFrame:
+    """The audit lines that the tagging job appends."""
+    table = spark.read.schema("event_id long, user_id string, ts timestamp, line string").parquet(successes)
+    return table.drop(BATCH)
 
 
 # --- payments: processing-time matching ------------------------------------------------
@@ -489,6 +489,36 @@ def start_event_ingest(
     return _trigger(writer, available_now).start()
 
 
+ARRIVAL_SCHEMA = T.StructType([*events.TRANSACTION_SCHEMA.fields, T.StructField("arrival_ts", T.TimestampType())])
+
+
+def start_payment_arrivals(
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = 1, available_now: bool = True
+) -> StreamingQuery:
+    """Append one row per distinct payment to ``out``, stamped with the time at which this job received it.
+
+    The stamp is the time of the micro-batch, which Spark logs before it reads the batch. A batch that is repeated after a
+    failure therefore gets the same stamp. Copies that come later don't change the first one, and whole batches appear at
+    once, so the table can be read as a stream of its own, in the order of arrival.
+    """
+    stream = _read_stream(spark, events.TRANSACTION_SCHEMA, source, max_files).withColumn("arrival_ts", F.current_timestamp())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _first_copies(batch, batch_id, f"{out}-ids", "event_id", "ts")
+        try:
+            _publish_batch(spark, rows, out, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def read_payment_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """The table of :func:`start_payment_arrivals`."""
+    return spark.read.schema(ARRIVAL_SCHEMA).parquet(out).drop(BATCH)
+
+
 def start_tracking_ingest(
     spark: SparkSession,
     source: str,
