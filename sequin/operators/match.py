@@ -16,7 +16,8 @@ Chains take one of three plans:
 
 A repeated stage is matched from each run's last row: a range frame of one bound
 collects the candidate first rows, and every candidate at least ``n - 1`` rows back is
-a match.  Per-key counts (``repeat_counts``) and per-first-row counts
+a match.  With all its members listed, the rows of each slice are collected once and every run is cut from
+that array.  Per-key counts (``repeat_counts``) and per-first-row counts
 (``repeat_start_counts``) use growing frames instead and never list matches.
 """
 
@@ -260,6 +261,8 @@ def _repeat(
     distinct_counts: dict,
     prefiltered: bool,
 ) -> DataFrame:
+    if members and not distinct_counts:
+        return _repeat_members(src, pattern, payload, prefiltered)
     n = pattern.min_repeats
     bound_us = pattern.bound_us
     name = pattern.stages[0].name
@@ -313,6 +316,33 @@ def _repeat(
     return df.select(*cols)
 
 
+def _repeat_members(src: SlicedInput, pattern: Pattern, payload: list, prefiltered: bool) -> DataFrame:
+    """Runs with their members, cut from one array per key and slice, so that a task holds each row once."""
+    n, name = pattern.min_repeats, pattern.stages[0].name
+    num, _ = _numbered(src, pattern, prefiltered)
+    older = Window.partitionBy(*src.parts).orderBy(T_US).rangeBetween(Window.unboundedPreceding, -pattern.bound_us)
+    first_start = (F.coalesce(F.max("_rn").over(older), F.lit(0)) + 1).alias("from")
+    event = _event(payload, src.time_col, src.order_col).dropFields(T_US).alias("ev")
+    rows = num.select(*src.parts, HOME, F.struct("_rn", first_start, event).alias("_row"))
+    slices = rows.groupBy(*src.parts).agg(
+        F.array_sort(F.collect_list("_row")).alias("_rows"), F.count_if(F.col(HOME)).cast("int").alias("_homes")
+    )
+    ends = slices.where(F.size("_rows") >= n).select("*", F.explode(F.sequence(F.lit(n), F.size("_rows"))).alias("_j"))
+    lowest, highest = F.get("_rows", F.col("_j") - 1)["from"], F.least(F.col("_j") - (n - 1), F.col("_homes"))
+    runs = ends.where(lowest <= highest).select("*", F.explode(F.sequence(lowest, highest)).alias("_i"))
+    first, last = F.get("_rows", F.col("_i") - 1)["ev"], F.get("_rows", F.col("_j") - 1)["ev"]
+    size = F.col("_j") - F.col("_i") + 1
+    return runs.select(
+        *src.key,
+        first.alias("first"),
+        last.alias("last"),
+        first[src.time_col].alias("start_ts"),
+        last[src.time_col].alias("end_ts"),
+        size.cast("long").alias("event_count"),
+        F.transform(F.slice("_rows", F.col("_i"), size), lambda r: r["ev"]).alias(name),
+    )
+
+
 def repeat_counts(
     df,
     pattern: Pattern,

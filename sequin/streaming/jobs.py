@@ -30,7 +30,7 @@ from sequin.functions import render
 from sequin.plans import channel, login
 from sequin.sources import events, lines, tracking
 from sequin.streaming import lateness
-from sequin.streaming.state import ALL, KEY, KIND, OUTPUT_SCHEMA, STATE_SCHEMA, T_US, make_state_function
+from sequin.streaming.state import KEY, KIND, OUTPUT_SCHEMA, STATE_SCHEMA, T_US, make_state_function
 
 BATCH = "batch_id"
 # How far payments may arrive out of their time order and still be matched.
@@ -256,18 +256,12 @@ def login_matches(
     one stateful operator evaluating every rule per key."""
     stream = _read_stream(spark, TAGGED_SCHEMA, tagged, None)
     kinds = {r.kind for r in rules}
-    if ALL in kinds and len(kinds) > 1:
-        raise ValueError("run unkeyed rules in a job of their own")
-    if ALL in kinds:
-        on_time = stream.where(lateness.timed_login() & ~F.col("all_late"))
-        spec = [(ALL, F.lit(""), F.lit(True))]
-    else:
-        on_time = stream.where(lateness.usable_login() & ~F.col("late"))
-        spec = []
-        if "user_id" in kinds:
-            spec.append(("user_id", F.col("user_id"), F.lit(True)))
-        if "ip" in kinds:
-            spec.append(("ip", F.col("ip"), F.col("ip").isNotNull()))
+    on_time = stream.where(lateness.usable_login() & ~F.col("late"))
+    spec = []
+    if "user_id" in kinds:
+        spec.append(("user_id", F.col("user_id"), F.lit(True)))
+    if "ip" in kinds:
+        spec.append(("ip", F.col("ip"), F.col("ip").isNotNull()))
     keyed = _keyed_rows(on_time, spec, LOGIN_COLUMNS)
     seconds = delay / timedelta(seconds=1)
     matches = _match(keyed, rules, LOGIN_COLUMNS, f"{seconds} seconds")
@@ -291,9 +285,8 @@ def start_login_matching(
 ) -> StreamingQuery:
     """Match on-time login rows per key with ``rules``; append match rows to ``out``.
 
-    Keyed rules read rows with a known account and time that are not late; an unkeyed
-    rule reads every row with a time that is not late by the all-rows watermark.  The
-    two kinds need different watermarks, so keyed and unkeyed rules go to separate jobs.
+    Rules read rows with a known account and time that are not late. Patterns without a key have a job of their
+    own (see :mod:`sequin.streaming.unkeyed`).
     Each trigger reads every tag batch published so far: a tag batch must never be
     split between micro-batches, or rows could arrive behind the watermark.
     """

@@ -38,12 +38,6 @@ def _at(col: str, which: str):
     return pick
 
 
-def _distinct_users(rows, a, b, members):
-    users = {rows["user_id"][int(i)] for i in members}
-    users.discard(None)
-    return len(users)
-
-
 FAIL = _equals("status", login.FAIL)
 SUCCESS = _equals("status", login.SUCCESS)
 INTERNAL = _starts_with("ip", login.INTERNAL_PREFIX)
@@ -96,16 +90,6 @@ LOGIN_RULES = [
     ),
 ]
 
-UNKEYED_RULES = [
-    StreamRule(
-        "unkeyed_sequence",
-        None,
-        login.CONSECUTIVE_BOUND,
-        (("begin", FAIL), ("strict", FAIL), ("strict", FAIL)),
-        extra=(("user_count", _distinct_users),),
-    ),
-]
-
 PAYMENT_RULES = [
     StreamRule(
         "large_transactions",
