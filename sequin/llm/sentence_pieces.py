@@ -4,18 +4,24 @@ Every word's substrings are joined with the vocabulary. A fold over the pieces f
 characters and keeps merging the two neighbours whose joined piece has the best score, the leftmost
 of equals first. These are the ids that the model's own encoder gives.
 
-Texts are dealt into buckets first. Each bucket solves every different word once and puts the results
-back into its texts, so text is shuffled once and words never are.
+Every different word of the corpus is solved once. The most frequent ones then go to every executor, as a
+table of limited size, and texts are spelled where they are read. Only words that are missing there are joined
+to their texts, and none of these is frequent. So the texts themselves are never shuffled.
 
 Spaces become ``▁``, and one is put before the text. No piece has a space after another character, so words
 can be solved by themselves. Characters without a piece are spelled in bytes. Words may have any length; the
-substrings of long ones are made in blocks. A null text is an empty one and has no pieces.
+substrings of long ones are made in blocks. A null text is an empty one and has no pieces. Rows that repeat an id
+are encoded one by one, and other columns of the texts, whatever their names, play no part.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
+from collections.abc import Iterator
+from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +33,11 @@ SPACE = "▁"
 WORD = f"{SPACE}*+[^{SPACE}]++|{SPACE}++"
 #: Starts of substrings made from one row. Longer words go by their digest, which has more characters than this.
 BLOCK = 48
-ONE_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
+#: Words that every executor knows; each has at most ``BLOCK`` ids.
+FREQUENT = 100_000
+#: Characters spelled at a time.
+BATCH_CHARS = 1_000_000
+SPELLED = "doc_id {}, row long, ids array<int>, missing array<struct<at:int,name:string>>"
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
@@ -92,25 +102,13 @@ def _fold(first_byte: int):
     return F.arrow_udf(run, "array<int>")
 
 
-def encoded_pieces(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids``, the piece ids of each whole text."""
-    spark = docs.sparkSession
+def solved_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The piece ``ids`` of each row of ``words``, which has a unique ``name``, the ``word`` and other columns."""
     first_byte, longest = pieces.agg(F.min(F.when(F.col("byte") == 0, F.col("id"))), F.max(F.length("piece"))).first()
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    marked = F.translate(F.coalesce(docs[text], F.lit("")), " ", SPACE)
-    dealt = docs.select(
-        docs[doc_id].alias("doc_id"),
-        F.monotonically_increasing_id().alias("row"),
-        F.when(marked != "", F.concat(F.lit(SPACE), marked)).otherwise("").alias("text"),
-    )
-    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(parts))).repartition(parts, "bucket")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    name = F.when(F.length("word") <= BLOCK, F.col("word")).otherwise(F.sha2("word", 256)).alias("name")
-    different = dealt.select("bucket", F.explode(F.array_distinct(words)).alias("word")).select("bucket", name, "word")
-    blocks = (
-        different.dropDuplicates(["bucket", "name"])
-        .select("bucket", "name", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(BLOCK))).alias("at"))
-        .select("bucket", "name", "at", F.substring("word", F.col("at") + 1, F.lit(BLOCK + longest - 1)).alias("block"))
+    carried = [c for c in words.columns if c != "word"]
+    starts = F.sequence(F.lit(0), F.length("word") - 1, F.lit(BLOCK))
+    blocks = words.select("*", F.explode(starts).alias("at")).select(
+        *carried, "at", F.substring("word", F.col("at") + 1, F.lit(BLOCK + longest - 1)).alias("block")
     )
 
     def substrings(block: Column, at: Column) -> Column:
@@ -131,29 +129,99 @@ def encoded_pieces(docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", t
     # The vocabulary has a fixed size, so it can be sent to every executor.
     vocabulary = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))
     letter = F.when(F.col("id").isNull(), F.col("piece")).alias("letter")
-    solved = (
-        blocks.select("bucket", "name", F.inline(substrings(F.col("block"), F.col("at"))))
+    return (
+        blocks.select(*carried, F.inline(substrings(F.col("block"), F.col("at"))))
         .join(vocabulary, "piece", "left")
         .where("id is not null or end = start + 1")
-        .groupBy("bucket", "name")
+        .groupBy(*carried)
         .agg(F.collect_list(F.struct("start", "end", "id", "score", letter)).alias("edges"))
-        .select("bucket", "name", _fold(first_byte)("edges").alias("ids"))
+        .select(*carried, _fold(first_byte)("edges").alias("ids"))
+    )
+
+
+def _spell(known: dict[str, bytes]):
+    """Spells texts with the ``known`` words, and lists the others with the number of ids before them."""
+    word = re.compile(WORD)
+
+    def name(w: str) -> str:
+        return w if len(w) <= BLOCK else sha256(w.encode()).hexdigest()
+
+    def rows(keys: list, numbers: list, texts: list[str], schema: pa.Schema) -> pa.RecordBatch:
+        ids, missing = [], []
+        for text in texts:
+            names = [name(w) for w in word.findall(text)]
+            found = [known.get(n) for n in names]
+            ids.append(np.frombuffer(b"".join(filter(None, found)), "<i4"))
+            gaps = []
+            if None in found:
+                at = 0
+                for n, value in zip(names, found):
+                    if value is None:
+                        gaps.append({"at": at, "name": n})
+                    else:
+                        at += len(value) // 4
+            missing.append(gaps)
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+        gaps = pa.array(missing, pa.list_(pa.struct([("at", pa.int32()), ("name", pa.string())])))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, schema.field("doc_id").type), pa.array(numbers, pa.int64()), lists, gaps],
+            ["doc_id", "row", "ids", "missing"],
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, numbers, texts, size = [], [], [], 0
+            for key, number, text in zip(batch["doc_id"], batch["row"], batch["text"]):
+                keys.append(key.as_py())
+                numbers.append(number.as_py())
+                texts.append(text.as_py())
+                size += len(texts[-1])
+                if size >= BATCH_CHARS:
+                    yield rows(keys, numbers, texts, batch.schema)
+                    keys, numbers, texts, size = [], [], [], 0
+            if keys:
+                yield rows(keys, numbers, texts, batch.schema)
+
+    return run
+
+
+def encoded_pieces(
+    docs: DataFrame, pieces: DataFrame, doc_id: str = "doc_id", text: str = "text", frequent: int = FREQUENT
+) -> DataFrame:
+    """``doc_id`` and ``ids``, the piece ids of each whole text."""
+    marked = F.translate(F.coalesce(docs[text], F.lit("")), " ", SPACE)
+    texts = docs.select(
+        docs[doc_id].alias("doc_id"),
+        F.monotonically_increasing_id().alias("row"),
+        F.when(marked != "", F.concat(F.lit(SPACE), marked)).otherwise("").alias("text"),
     )
-    placed = dealt.select("bucket", "row", F.posexplode(words).alias("at", "word")).select("bucket", "row", "at", name)
-    placed = placed.join(solved, ["bucket", "name"])
-    joined = placed.groupBy("bucket", "row").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts"))
-    ids = F.flatten(F.transform("parts", lambda p: p["ids"]))
-    names = dealt.select("bucket", "row", "doc_id")
-    whole = names.join(joined, ["bucket", "row"], "left").select(
-        "doc_id", F.coalesce(ids, F.array().cast("array<int>")).alias("ids")
+    in_text = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    name = F.when(F.length("word") <= BLOCK, F.col("word")).otherwise(F.sha2("word", 256)).alias("name")
+    words = texts.select(F.explode(in_text).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    solved = stored(solved_words(words.select(name, "word", "texts"), pieces), "sentence-piece-words")
+    most = solved.where(F.size("ids") <= BLOCK).orderBy(F.desc("texts"), "name").limit(frequent).select("name", "ids")
+    known = {r["name"]: np.array(r["ids"], "<i4").tobytes() for r in most.toLocalIterator()}
+    key_type = texts.schema["doc_id"].dataType.simpleString()
+    # Written once, so the row numbers that the missing words are joined by can't change.
+    spelled = stored(texts.mapInArrow(_spell(known), SPELLED.format(key_type)), "sentence-pieces")
+    whole = spelled.where(F.size("missing") == 0).select("doc_id", "ids")
+    gaps = spelled.where(F.size("missing") > 0)
+    fills = (
+        gaps.select("row", F.posexplode("missing").alias("nth", "gap"))
+        .select("row", "nth", F.col("gap.name").alias("name"))
+        .join(solved.select("name", "ids"), "name")
+        .groupBy("row")
+        .agg(F.array_sort(F.collect_list(F.struct("nth", "ids"))).alias("fills"))
     )
-    # Both sides of the joins lie in the same buckets already; by default Spark would deal them anew.
-    before = spark.conf.get(ONE_KEY)
-    spark.conf.set(ONE_KEY, "false")
-    try:
-        return stored(whole, "sentence-pieces")
-    finally:
-        spark.conf.set(ONE_KEY, before)
+
+    def with_ids_before(fill: Column, nth: Column) -> Column:
+        before = F.when(nth == 0, 0).otherwise(F.get("missing", nth - 1)["at"])
+        return F.concat(F.slice("ids", before + 1, F.get("missing", nth)["at"] - before), fill["ids"])
+
+    last = F.element_at("missing", -1)["at"]
+    filled = F.concat(F.flatten(F.transform("fills", with_ids_before)), F.slice("ids", last + 1, F.size("ids") - last))
+    return whole.unionByName(gaps.join(fills, "row").select("doc_id", filled.alias("ids")))
 
 
 def decoded_text(ids: Column, pieces: DataFrame) -> Column:

@@ -105,7 +105,8 @@ def test_sentence_pieces_round_trip(spark):
     assert {r.doc_id: r.text for r in decoded} == {i: t or "" for i, t in texts.items()}
 
 
-def test_sentence_pieces_equal_the_library_encoder(spark, sf001):
+@pytest.mark.parametrize("frequent", [0, 50, sentence_pieces.FREQUENT])
+def test_sentence_pieces_equal_the_library_encoder(spark, sf001, frequent):
     from sentencepiece import SentencePieceProcessor
 
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -113,6 +114,15 @@ def test_sentence_pieces_equal_the_library_encoder(spark, sf001):
     texts = ["".join(rng.choice("etaoin srhé  \n日😀▁") for _ in range(rng.randint(0, 300))) for _ in range(200)]
     texts += ["x" * 2000, "internationalization" * 40, " " * 100, "".join(rng.choice("theinar") for _ in range(3000))]
     texts += [r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("text").collect()]
-    found = sentence_pieces.encoded_pieces(documents(spark, enumerate(texts)), sentence_pieces.piece_table(spark, model))
+    pieces = sentence_pieces.piece_table(spark, model)
+    found = sentence_pieces.encoded_pieces(documents(spark, enumerate(texts)), pieces, frequent=frequent)
     encoder = SentencePieceProcessor(model_file=model)
     assert {r.doc_id: r.ids for r in found.collect()} == {i: encoder.encode(t or "") for i, t in enumerate(texts)}
+
+
+def test_sentence_pieces_of_no_and_repeated_rows(spark):
+    pieces = sentence_pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert sentence_pieces.encoded_pieces(documents(spark, []), pieces).collect() == []
+    found = sentence_pieces.encoded_pieces(documents(spark, [(1, "a b"), (1, "a b"), (None, "a b")]), pieces, frequent=1)
+    assert sorted(str(r.doc_id) for r in found.collect()) == ["1", "1", "None"]
+    assert len({tuple(r.ids) for r in found.collect()}) == 1
