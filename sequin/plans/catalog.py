@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sequin.plans import channel, jobs, login, monitoring, payments, reports
+from sequin.plans import accounts, channel, jobs, login, monitoring, payments, reports
 from sequin.sources import events, lines, sinks, tracking
 from sequin.sources.events import table_path
 
@@ -273,6 +273,21 @@ def large_payment_login_review(spark, data_dir):
     return reports.large_payment_login_review(_transactions(spark, data_dir), _logins(spark, data_dir))
 
 
+def linked_account_groups(spark, data_dir):
+    """Accounts that seem to be run by one hand: they log in from one address within seconds of each other."""
+    return accounts.linked_account_groups(_logins(spark, data_dir))
+
+
+def event_sequence_counts(spark, data_dir):
+    """How often accounts produce each sequence of three logins and payments within five minutes."""
+    return accounts.event_sequence_counts(_logins(spark, data_dir), _transactions(spark, data_dir))
+
+
+def large_payment_baseline(spark, data_dir):
+    """Every payment over 10000, judged by what its account usually pays."""
+    return accounts.large_payment_baseline(_transactions(spark, data_dir))
+
+
 def feed_quality_daily(spark, data_dir):
     """Rows, distinct records and rejected records per feed and day of arrival."""
     log = tracking.read_tracking_log(spark, table_path(data_dir, TRACKING))
