@@ -199,7 +199,9 @@ def encoded_pieces(
     in_text = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     name = F.when(F.length("word") <= BLOCK, F.col("word")).otherwise(F.sha2("word", 256)).alias("name")
     words = texts.select(F.explode(in_text).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
-    solved = stored(solved_words(words.select(name, "word", "texts"), pieces), "sentence-piece-words")
+    # Dealt by name, a word's pieces are made and grouped in one task, so they are never shuffled.
+    named = words.select(name, "word", "texts").repartition("name")
+    solved = stored(solved_words(named, pieces), "sentence-piece-words")
     most = solved.where(F.size("ids") <= BLOCK).orderBy(F.desc("texts"), "name").limit(frequent).select("name", "ids")
     known = {r["name"]: np.array(r["ids"], "<i4").tobytes() for r in most.toLocalIterator()}
     key_type = texts.schema["doc_id"].dataType.simpleString()

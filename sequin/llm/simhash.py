@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sequin.llm.columns import checkpointed, small
-from sequin.llm.components import components
+from sequin.operators.groups import connected_groups
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -76,7 +76,7 @@ def near_groups(
     """``doc_id``, ``print`` and ``component_id``, the smallest id that chains of links reach."""
     rows = checkpointed(fingerprints(docs, doc_id, text, shingle_words))
     firsts = checkpointed(rows.groupBy("print").agg(F.min("doc_id").alias("first")))
-    linked = components(links(firsts.select("print"), max_bits)).withColumnRenamed("node", "print")
+    linked = connected_groups(links(firsts.select("print"), max_bits)).withColumnRenamed("node", "print")
     grouped = firsts.join(linked, "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     return rows.join(grouped.join(smallest, "root").select("print", "component_id"), "print").select(
