@@ -3,7 +3,8 @@
 Every input partition forms one run of text digests. In each round, sixteen neighbouring
 runs are merged into one, and each digest keeps its smallest document and its count. The
 last round merges what is left. A text with very many copies is therefore reduced to one row
-per run before it travels on, so no task ever receives all its copies.
+per run before it travels on. Results return the same way, first to the runs and then to the copies within each,
+so no task ever receives all copies of a text.
 
 Texts count as equal when they are identical after each run of blanks becomes one space. A
 null text is an empty one. Two texts merge only if SHA-256 and a second, independent hash agree.
@@ -73,12 +74,13 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     prints = checkpointed(
         with_digest(rows).select("doc_id", *KEYS, F.monotonically_increasing_id().alias("row"))
     )
-    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     # The upper bits of the row number are the number of the partition that made it.
-    runs = prints.select(
-        F.shiftright("row", 33).alias("run"), *KEYS, first.alias("first"), F.lit(1).cast("long").alias("copies")
-    )
-    return prints.join(merged_runs(runs), KEYS).select(
+    prints = prints.withColumn("run", F.shiftright("row", 33))
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    runs = prints.groupBy("run", *KEYS).agg(F.min(first).alias("first"), F.count("*").alias("copies"))
+    # Each run learns what became of its texts, and passes that on to their copies within the run.
+    results = runs.select("run", *KEYS).join(merged_runs(runs), KEYS)
+    return prints.join(results, ["run", *KEYS]).select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
@@ -88,11 +90,11 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def without_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    kept = exact_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    named = docs.withColumn("_text_digest", F.unhex(F.sha2(normal_text(docs[text]), 256)))
-    same = named[doc_id].eqNullSafe(kept["_id"]) & (named["_text_digest"] == kept["_digest"])
-    # Ids and digests are unique in ``kept``; the last step only thins out rows that repeat both.
-    return (
-        named.join(kept, same, "left_semi").dropDuplicates([doc_id, "_text_digest"]).drop("_text_digest")
+    """``docs`` with one row of each group of equal texts, all columns unchanged, whatever their names."""
+    kept = exact_groups(docs, doc_id, text).where("kept").select("doc_id", "digest")
+    named = docs.select(
+        F.struct("*").alias("doc"), docs[doc_id].alias("id"), F.unhex(F.sha2(normal_text(docs[text]), 256)).alias("text_digest")
     )
+    same = named["id"].eqNullSafe(kept["doc_id"]) & (named["text_digest"] == kept["digest"])
+    # Ids and digests are unique in ``kept``; the last step only thins out rows that repeat both.
+    return named.join(kept, same, "left_semi").dropDuplicates(["id", "text_digest"]).select("doc.*")

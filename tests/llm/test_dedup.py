@@ -41,6 +41,20 @@ def test_exact_dedup_keeps_one_row_of_each_text(spark):
     assert exact_dedup.without_exact_copies(docs.limit(0)).count() == 0
 
 
+def test_exact_dedup_keeps_columns_of_any_name(spark):
+    docs = documents(spark, ODD).withColumnsRenamed({"row": "text_digest", "spans": "_text_digest", "source": "doc", "lang": "id"})
+    kept = exact_dedup.without_exact_copies(docs)
+    assert kept.columns == docs.columns and {r._text_digest for r in kept.collect()} == {"s"}
+
+
+def test_exact_groups_of_copies_in_many_runs(spark):
+    docs = documents(spark, [(i, "same" if i % 3 else f"text {i}") for i in range(300)]).repartition(40)
+    found = exact_dedup.exact_groups(docs).collect()
+    assert {(r.keep_id, r.group_size) for r in found if r.doc_id % 3} == {(1, 200)}
+    assert all(r.keep_id == r.doc_id and r.group_size == 1 and r.kept for r in found if r.doc_id % 3 == 0)
+    assert sum(r.kept for r in found) == 101
+
+
 def _plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
