@@ -90,10 +90,11 @@ def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     Rows without an id rank last. Ids need not be unique, as id and text together name a row.
     """
     digest = F.sha2(F.coalesce(docs[text], F.lit("")), 256)
-    keyed = docs.withColumn("_row", F.struct(docs[doc_id].isNull().alias("no_id"), docs[doc_id].alias("id"), digest.alias("digest")))
-    kept = near_groups(keyed, "_row", text, **options).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
+    row = F.struct(docs[doc_id].isNull().alias("no_id"), docs[doc_id].alias("id"), digest.alias("digest"))
+    keyed = docs.select(F.struct("*").alias("doc"), row.alias("row"), docs[text].alias("text"))
+    kept = near_groups(keyed, "row", "text", **options).where("doc_id = component_id").select("doc_id")
     # The last step only thins out rows that repeat both id and text.
-    return keyed.join(kept, keyed["_row"] == kept["_kept"], "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return keyed.join(kept, keyed["row"] == kept["doc_id"], "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

@@ -41,10 +41,11 @@ def test_exact_dedup_keeps_one_row_of_each_text(spark):
     assert exact_dedup.without_exact_copies(docs.limit(0)).count() == 0
 
 
-def test_exact_dedup_keeps_columns_of_any_name(spark):
+def test_dedup_keeps_columns_of_any_name(spark):
     docs = documents(spark, ODD).withColumnsRenamed({"row": "text_digest", "spans": "_text_digest", "source": "doc", "lang": "id"})
-    kept = exact_dedup.without_exact_copies(docs)
-    assert kept.columns == docs.columns and {r._text_digest for r in kept.collect()} == {"s"}
+    for without_copies in (exact_dedup.without_exact_copies, simhash.without_near_copies):
+        kept = without_copies(docs)
+        assert kept.columns == docs.columns and {r._text_digest for r in kept.collect()} == {"s"}
 
 
 def test_exact_groups_of_copies_in_many_runs(spark):
