@@ -18,3 +18,11 @@ def test_members_are_the_rows_of_the_run(spark, width):
         (i, j, list(range(i, j + 1))) for i in range(len(times)) for j in range(i + 4, len(times)) if times[j] - times[i] < 180
     ]
     assert sorted((r.first_event_id, r.last_event_id, r.event_ids) for r in got) == want
+
+
+def test_runs_are_cut_without_copies_of_the_array(spark):
+    """A higher-order function over the listed runs would hand each of them a copy of its slice's whole array."""
+    found = login.brute_force_members(logins_df(spark, [(n, "a", "FAIL", n, None) for n in range(8)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan and "lambda" not in plan
+    assert found.count() == 10
