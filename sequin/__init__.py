@@ -4,7 +4,7 @@ A pattern is a chain of named stages, each with a column predicate, joined by st
 (``next``) or relaxed (``followed_by``) contiguity, or one stage repeated ``n`` or more
 times, all within a time bound.  Applying a pattern to a DataFrame gives one row per
 match.  Batch matching is expressed with window functions over rows partitioned by key
-and time slice; streaming matching keeps per-key state in Structured Streaming.
+and time slice; streaming detectors apply the same plans to rows that have become final.
 
 Subpackages:
 
