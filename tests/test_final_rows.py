@@ -25,3 +25,16 @@ def test_state_holds_the_last_bound_and_what_is_not_final(spark, tmp_path):
     for _ in range(2):  # a repeated batch finds the same
         final, known = state.advance(logins_df(spark, new), 1)
         assert ids(final) == [4, 5, 6, 7, 8, 9, 10, 21]
+
+
+def test_login_streams_keep_no_account_in_one_task(spark, tmp_path):
+    _, files = made_up_logins(spark)
+    src, run = _folder(tmp_path, "src"), _folder(tmp_path, "run")
+    write_files(spark, src, files)
+    jobs.run_until_done(jobs.start_login_tagging(spark, src, f"{run}/tagged", f"{run}/progress", f"{run}/c1", max_files=4), 300)
+    chosen = rules.rules_named(rules.LOGIN_RULES, ["brute_force"])
+    jobs.run_until_done(jobs.start_login_matching(spark, f"{run}/tagged", f"{run}/out", f"{run}/c2", chosen), 300)
+    jobs.run_until_done(stages.start_login_stages(spark, f"{run}/tagged", f"{run}/stages", f"{run}/c3", {"runs": login.brute_force_pattern()}), 300)
+    found = jobs.read_login_matches(spark, f"{run}/out").count()
+    assert found == stages.read_stages(spark, f"{run}/stages", "ips array<string>").count() > 0
+    assert not os.path.exists(f"{run}/c2/state") and not os.path.exists(f"{run}/c3/state")
