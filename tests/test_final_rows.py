@@ -38,3 +38,8 @@ def test_login_streams_keep_no_account_in_one_task(spark, tmp_path):
     found = jobs.read_login_matches(spark, f"{run}/out").count()
     assert found == stages.read_stages(spark, f"{run}/stages", "ips array<string>").count() > 0
     assert not os.path.exists(f"{run}/c2/state") and not os.path.exists(f"{run}/c3/state")
+
+
+def test_parts_are_written_as_partitions(spark, tmp_path):
+    path = sinks.write_parts({"x": spark.range(3), "y": spark.range(0)}, _folder(tmp_path, "parts"), "label")
+    assert sorted(map(tuple, sinks.read_table(spark, path, "id long, label string").collect())) == [(0, "x"), (1, "x"), (2, "x")]
