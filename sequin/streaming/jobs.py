@@ -67,11 +67,10 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace this batch's partition of the table at ``path``."""
     df = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    cols = [BATCH] if partition_by is None else [BATCH, partition_by]
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
 def _publish_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
@@ -116,19 +115,21 @@ def _first_copies(batch: DataFrame, batch_id: int, seen: str, id_col: str, arriv
     """The batch's rows whose id no earlier batch had, one for each id.
 
     Copies share their arrival time, so only the ids of the batch's own arrival days are read from the
-    table at ``seen``, however late the rows come. The new ids are added to it.
+    table at ``seen``, however late the rows come. The new ids are added to it, in a folder of their own:
+    a write to ``seen`` itself would make Spark discard the kept rows, which were found by reading it.
     """
     day = render.utc_date(F.col(arrival))
     rows = batch.dropDuplicates([id_col])
     spark = batch.sparkSession
     if _was_written(spark, seen):
-        first, last = rows.agg(F.min(day), F.max(day)).first()
+        first, last = batch.agg(F.min(day), F.max(day)).first()
         schema = T.StructType([batch.schema[id_col], T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType())])
         known = spark.read.schema(schema).parquet(seen).where((F.col(BATCH) < batch_id) & F.col("day").between(first, last))
         rows = rows.join(known.select(id_col), id_col, "left_anti").select(*batch.columns)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     # Few files for each day, however many partitions the batch has.
-    _write_batch(rows.select(id_col, day.alias("day")).hint("rebalance", "day"), seen, batch_id, "day")
+    ids = rows.select(id_col, day.alias("day")).hint("rebalance", "day")
+    ids.write.mode("overwrite").partitionBy("day").parquet(f"{seen}/{BATCH}={batch_id}")
     return rows
 
 

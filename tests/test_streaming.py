@@ -196,3 +196,20 @@ def test_suite_stream_reads_once_with_one_stateful_operator(spark, tmp_path):
     plan = df._jdf.queryExecution().analyzed().toString()
     assert plan.count("FlatMapGroupsInPandasWithState") == 1
     assert plan.count("StreamingRelation") == 1
+
+
+def test_rows_of_a_batch_are_found_once(spark, tmp_path):
+    """Adding the new ids to the table that told them apart doesn't make Spark find the rows again."""
+    seen, computed = _folder(tmp_path, "seen"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    for batch_id in range(2):
+        batch = logins_df(spark, [(10 * batch_id + k, "a", "FAIL", k, None) for k in range(10)])
+        rows = jobs._first_copies(batch.withColumn("user_id", counted("user_id")), batch_id, f"{seen}/ids", "event_id", "ingest_ts")
+        assert rows.count() == 10
+        assert computed.value == 10 * (batch_id + 1)
+        rows.unpersist()
