@@ -40,8 +40,8 @@ def earlier_medians(rows: DataFrame, asked: Column, sorted_rows: int = SORTED_RO
     nothing_known = F.lit(0).cast("long").alias("earlier")
     if not large:
         return _in_order(plain.select("*", nothing_known))
-    cut = _cut(rows.where(hot_condition(["key"], large)))
-    placed = checkpointed(_placed(cut))
+    cut, edges = _cut(rows.where(hot_condition(["key"], large)))
+    placed = checkpointed(_placed(cut, edges))
     # Ranges of a single value, which have odd numbers, are not read.
     values = cut.where("range % 2 = 0").select("key", "t", "id", "value", F.lit(False).alias("asked"), "range", F.lit(0).alias("rank"))
     asks = placed.where("rank > 0").select("key", "t", "id", "value", F.lit(True).alias("asked"), "range", "rank", "earlier")
@@ -49,8 +49,11 @@ def earlier_medians(rows: DataFrame, asked: Column, sorted_rows: int = SORTED_RO
     return _in_order(ordered).unionByName(placed.where("rank = 0").drop("range", "rank"))
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """Adds the number of each row's ``stretch`` of time and ``range`` of values, and the range's ``edges``."""
+def _cut(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Adds the number of each row's ``stretch`` of time and ``range`` of values; also returns each key's ``edges`` of ranges.
+
+    There are few keys but many rows for each, so the edges go to the rows and not the rows of a key to one task.
+    """
     most = rows.groupBy("key").count().agg(F.max("count")).first()[0]
     parts = ceil(sqrt(most / 50)) + 1
     shares = [k / parts for k in range(1, parts)]
@@ -61,26 +64,27 @@ def _cut(rows: DataFrame) -> DataFrame:
         )
     )
     below = F.size(F.filter("edges", lambda e: e < F.col("value")))
-    return rows.join(edges, "key").select(
+    cut = rows.join(F.broadcast(edges), "key").select(
         *rows.columns,
-        "edges",
         F.size(F.filter("times", lambda t: t < F.col("t"))).alias("stretch"),
         (2 * below + F.array_contains("edges", F.col("value")).cast("int")).alias("range"),
     )
+    return cut, edges.select("key", "edges")
 
 
-def _placed(cut: DataFrame) -> DataFrame:
-    """For each asked row, the range that its median lies in and its rank there, or the median if that is enough."""
+def _placed(cut: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each asked row, the range that its median lies in and its rank there, or the median if that is enough.
+
+    A key's counts meet in one task, so they don't carry the edges, which join the stretches afterwards.
+    """
 
     def before(counts: pd.DataFrame) -> pd.DataFrame:
-        ranges = 2 * len(counts["edges"].iloc[0]) + 1
+        ranges = int(counts["range"].max()) + 1
         stretches, at = np.unique(counts["stretch"], return_inverse=True)
         held = np.zeros((len(stretches), ranges), np.int64)
         held[at, counts["range"]] = counts["n"]
         earlier = np.cumsum(held, axis=0) - held
-        return pd.DataFrame(
-            {"key": counts["key"].iloc[0], "stretch": stretches, "edges": [counts["edges"].iloc[0]] * len(stretches), "held": list(earlier)}
-        )
+        return pd.DataFrame({"key": counts["key"].iloc[0], "stretch": stretches, "held": list(earlier)})
 
     def place(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["t", "id"])
@@ -98,8 +102,8 @@ def _placed(cut: DataFrame) -> DataFrame:
             held[row.range] += 1
         return pd.DataFrame(out, columns=[c.split()[0] for c in PLACED.split(", ")])
 
-    counts = cut.groupBy("key", "stretch", "range").agg(F.count("*").alias("n"), F.first("edges").alias("edges"))
-    known = counts.groupBy("key").applyInPandas(before, "key string, stretch int, edges array<double>, held array<long>")
+    counts = cut.groupBy("key", "stretch", "range").agg(F.count("*").alias("n"))
+    known = counts.groupBy("key").applyInPandas(before, "key string, stretch int, held array<long>").join(F.broadcast(edges), "key")
     stretch = ["key", "stretch"]
     rows = cut.select(*stretch, "t", "id", "value", "asked", "range")
     return rows.groupBy(*stretch).cogroup(known.groupBy(*stretch)).applyInPandas(place, PLACED)

@@ -7,7 +7,7 @@ import random
 import pytest
 from conftest import logins_df, transactions_df
 
-from sequin.operators import slicing
+from sequin.operators import running_median, slicing
 from sequin.plans import accounts
 
 
@@ -57,3 +57,11 @@ def test_usual_amounts_equal_sorting_all_earlier_payments(spark, sorted_rows):
     found = accounts.large_payment_baseline(transactions_df(spark, rows + rows[:50]), sorted_rows=sorted_rows).collect()
     assert len(found) == len(expected)
     assert {r.event_id: (r.user_id, r.amount, r.earlier_count, r.usual_amount, r.times_usual) for r in found} == expected
+
+
+def test_rows_of_a_large_account_do_not_meet_in_one_task(spark):
+    rows = spark.range(500).selectExpr("string(id div 1000) AS key", "id AS t", "id", "id % 90 AS value", "true AS asked")
+    cut, _ = running_median._cut(rows)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "edges" not in cut.columns  # or the counts of an account would hold a copy for each range
