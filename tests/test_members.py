@@ -4,7 +4,9 @@ from datetime import timedelta
 
 import pytest
 from conftest import logins_df
+from pyspark.sql import functions as F
 
+from sequin.operators.match import find_matches
 from sequin.plans import login
 
 
@@ -26,3 +28,22 @@ def test_runs_are_cut_without_copies_of_the_array(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate explode" in plan and "lambda" not in plan
     assert found.count() == 10
+
+
+def test_distinct_accounts_of_runs_are_counted_without_sorting_the_runs(spark):
+    """Listed runs outnumber their rows by far, so only the rows may be sorted."""
+    users = [None if n % 7 == 3 else f"u{n * n % 5}" for n in range(40)]
+    rows = [(n, u, "FAIL", 11 * n, f"ip{n % 3}") for n, u in enumerate(users)]
+    src = logins_df(spark, rows).withColumn("site", F.lit("a"))
+    columns = {"accounts": "user_id", "addresses": "ip"}
+    found = find_matches(src, login.brute_force_pattern(), key="site", slice_width=timedelta(minutes=3), members=True, distinct_counts=columns)
+    above_runs = found._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+    assert "Window" not in above_runs and "Sort" not in above_runs
+    want = [
+        (list(range(i, j + 1)), len(set(users[i : j + 1]) - {None}), min(3, j - i + 1))
+        for i in range(40)
+        for j in range(i + 4, 40)
+        if 11 * (j - i) < 180
+    ]
+    got = found.select("failures.event_id", "accounts", "addresses").collect()
+    assert sorted(map(tuple, got)) == want
