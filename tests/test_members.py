@@ -47,3 +47,11 @@ def test_distinct_accounts_of_runs_are_counted_without_sorting_the_runs(spark):
     ]
     got = found.select("failures.event_id", "accounts", "addresses").collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_runs_of_a_slice_are_never_held_together(spark):
+    """Spark keeps in memory all that one row is exploded to, so only the runs of one last row may come from a row."""
+    found = login.brute_force(logins_df(spark, [(n, "a", "FAIL", n, None) for n in range(8)]))
+    above_rows = found._jdf.queryExecution().optimizedPlan().toString().split("Window")[0]
+    assert above_rows.count("Generate explode") == 1
+    assert found.count() == 10
